@@ -14,6 +14,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -30,13 +32,17 @@ def _close(a, b):
         if a is None or b is None:
             return a is None and b is None
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, dict) or isinstance(b, dict):
+        return _norm(a) == _norm(b)
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return _norm(a) == _norm(b)
 
 
 def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    """Collected rows as tuples, nested rows turned into dicts."""
+    cols = df.columns
+    return [tuple(r.asDict(recursive=True)[c] for c in cols) for r in df.collect()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
