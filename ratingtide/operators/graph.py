@@ -33,7 +33,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float | None = None,
     max_iter: int = 400,
 ) -> DataFrame:
     """PageRank of every node: ``id, rank``; ranks sum to 1.
@@ -41,32 +41,40 @@ def pagerank(
     ``rank(q) = (1 - d)/N + d * (sum of rank(p)/outdeg(p) over links p->q
     + D/N)``, where ``D`` is the rank held by nodes without out-links. Power
     iteration stops when the total absolute change of a round falls below
-    ``tol``.
+    ``tol`` (default ``1e-9 / N``, so every node's rank is settled to about
+    nine digits). A round is one checkpointed node table plus one aggregate
+    that yields both the change and the next round's dangling rank.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
+    if tol is None:
+        tol = max(1e-9 / n, 1e-15)
     outdeg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
     state = (
         nodes.join(outdeg, "id", "left")
         .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
+    dangling = state.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
     for _ in range(int(max_iter)):
-        dangling = state.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         shares = state.filter(F.col("outdeg") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share")
         )
         inflow = edges.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
+        spread = base + damping * dangling / n
         nxt = state.join(inflow, "id", "left").select(
             "id",
             "outdeg",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
         nxt = nxt.checkpoint(eager=True)
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        change, dangling = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))),
+            F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         state = nxt.select("id", "outdeg", "rank")
         if change is None or change < tol:
             break
