@@ -36,6 +36,9 @@ def read_reviews(spark: SparkSession, source: str, fmt: str = "parquet") -> Data
     return spark.read.schema(REVIEWS).parquet(source)
 
 
+LOAD_PRODUCTS_SQL = "SELECT asin, title, price, imUrl, related, salesRank, categories FROM products"
+
+
 def load_products(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Store the catalogue as a typed product table, every row and value as given."""
     out = _out(spark, "products", output)
@@ -43,6 +46,13 @@ def load_products(spark: SparkSession, base_dir: str, output: str | None = None)
     return spark.read.schema(PRODUCTS).parquet(out)
 
 
+LOAD_REVIEWS_SQL = """
+SELECT reviewerID, asin, reviewerName, helpful, reviewText, overall, summary, unixReviewTime, reviewTime,
+       DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS date
+FROM reviews
+"""
+
+
 def load_reviews(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Store the reviews as a typed table with their UTC review ``date``."""
     out = _out(spark, "reviews", output)
@@ -51,6 +61,17 @@ def load_reviews(spark: SparkSession, base_dir: str, output: str | None = None)
     return spark.read.parquet(out).select(*REVIEWS.names, "date")
 
 
+LOAD_QUOTES_SQL = """
+SELECT * FROM (
+  SELECT c.company, CAST(try_strptime(q.date, '%Y/%m/%d') AS DATE) AS date,
+         TRY_CAST(q.close AS DOUBLE) AS close,
+         CAST(trunc(TRY_CAST(replace(q.volume, ',', '') AS DECIMAL(38,18))) AS BIGINT) AS volume,
+         TRY_CAST(q.open AS DOUBLE) AS open, TRY_CAST(q.high AS DOUBLE) AS high, TRY_CAST(q.low AS DOUBLE) AS low
+  FROM quotes q JOIN companies c ON q.quote_file = c.quote_file)
+WHERE date IS NOT NULL
+"""
+
+
 def load_quotes(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Parse every company's quote lines into typed quotes, one folder per company.
 
@@ -70,6 +91,9 @@ def load_quote_files(spark: SparkSession, path: str, companies: DataFrame, outpu
     return spark.read.schema(QUOTES).parquet(output).select(*QUOTES.names)
 
 
+LOAD_BOOK_PAGES_SQL = "SELECT title AS doc_id, text FROM book_pages"
+
+
 def load_book_pages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Store the book pages as the corpus ``doc_id, text``, exactly as given."""
     out = _out(spark, "book_pages", output)
@@ -78,6 +102,9 @@ def load_book_pages(spark: SparkSession, base_dir: str, output: str | None = Non
     return spark.read.parquet(out).select("doc_id", "text")
 
 
+LOAD_NUMBER_BATCHES_SQL = 'SELECT batch_id, "values" FROM number_batches'
+
+
 def load_number_batches(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Store the integer batches as ``batch_id, values`` with all 64 bits kept."""
     out = _out(spark, "number_batches", output)
@@ -86,6 +113,12 @@ def load_number_batches(spark: SparkSession, base_dir: str, output: str | None =
     return spark.read.schema(NUMBER_BATCHES).parquet(out)
 
 
+DEDUPE_REVIEWS_SQL = """
+SELECT DISTINCT reviewerID, asin, reviewerName, helpful, reviewText, overall, summary, unixReviewTime, reviewTime
+FROM reviews
+"""
+
+
 def dedupe_reviews(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Merge the reviews into a curated table without repeated deliveries.
 
