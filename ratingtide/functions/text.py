@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[^\p{IsWhite_Space}]+"
+# One or more Unicode White_Space characters: the separator between tokens.
+SPACE_RUN = r"[\p{IsWhite_Space}]+"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _split(text: Column) -> Column:
+    # Leading or trailing space leaves empty pieces; they are not tokens.
+    return F.filter(F.split(text, SPACE_RUN), lambda t: F.length(t) > 0)
+
+
 def raw_tokens(text: Column | str) -> Column:
     """Tokens of a text, case kept; null text gives a null array."""
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
+    return _split(_col(text))
 
 
 def tokens(text: Column | str) -> Column:
@@ -32,8 +38,11 @@ def letter_words(text: Column | str) -> Column:
 
     ``Don't`` gives ``dont``; ``42`` gives nothing.
     """
-    stripped = F.transform(raw_tokens(text), lambda t: F.lower(F.regexp_replace(t, r"\P{L}", "")))
-    return F.filter(stripped, lambda w: F.length(w) > 0)
+    # Deleting every character that is neither a letter nor white space
+    # before splitting equals deleting non-letters inside each token, in one
+    # pass over the text instead of one per token.
+    letters = F.regexp_replace(_col(text), r"[^\p{L}\p{IsWhite_Space}]", "")
+    return _split(F.lower(letters))
 
 
 def hashtag_tokens(text: Column | str) -> Column:

@@ -2,10 +2,12 @@
 
 A *pair* is a review in the time window joined on ``asin`` to one matching
 product row; a review counts once per matching product row. Aggregates over
-pairs never build the pairs: reviews are first reduced to one row per
-``(asin, key)`` (partially, before the shuffle), and each asin's totals are
-then multiplied by the number of matching product rows it has. A product
-holding a large share of all reviews therefore never lands in one task.
+pairs never build the pairs: each review is weighted by the number of
+matching product rows of its asin. A company's matching products are
+usually few and are then broadcast after a size check, so reviews are
+filtered where they are read; beyond the check, reviews are first reduced
+to one row per ``(asin, key)`` inside each task before the join. Either way
+a product holding a large share of all reviews never lands in one task.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from ratingtide.functions.dates import (
     period_key,
 )
 from ratingtide.functions.matching import names_company
+from ratingtide.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 
 REVIEW_COLUMNS = ("asin", "overall", "summary", "unixReviewTime", "reviewTime")
 PRODUCT_COLUMNS = ("asin", "title", "price")
@@ -74,16 +77,20 @@ def reviews_mentioning(
     )
 
 
-def company_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def company_reviews(
+    reviews: DataFrame, products: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Join reviews to (already selected) product rows on ``asin``.
 
     One row per pair: ``asin, overall, summary, unixReviewTime, reviewTime,
-    title, price``. Adaptive execution broadcasts the product side when its
-    measured size is small and splits skewed partitions otherwise.
+    title, price``. Product rows that pass a size check are broadcast, so the
+    reviews are joined where they are read; a larger selection is joined by
+    a shuffle, with adaptive execution splitting skewed partitions.
     """
-    return reviews.select(*REVIEW_COLUMNS).join(products.select(*PRODUCT_COLUMNS), "asin").select(
-        *REVIEW_COLUMNS, "title", "price"
-    )
+    selected = products.select(*PRODUCT_COLUMNS)
+    if has_at_most(selected, max_broadcast_rows):
+        selected = F.broadcast(selected)
+    return reviews.select(*REVIEW_COLUMNS).join(selected, "asin").select(*REVIEW_COLUMNS, "title", "price")
 
 
 def listings_per_asin(products: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +104,7 @@ def pair_totals(
     keys: Sequence[Column] = (),
     listing_keys: Sequence[str] = (),
     with_time: bool = False,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Totals over pairs per key, without materialising the pairs.
 
@@ -105,7 +113,26 @@ def pair_totals(
     expressions over review columns, each with an alias. The result has the
     key columns, ``listing_keys``, ``pairs`` (all pairs), ``rated`` (pairs with
     a rating), ``rating_sum`` and optionally ``time_sum`` (exact decimal).
+
+    When the listings pass a size check they are broadcast and joined inside
+    each scan task, so only reviews of matching products are aggregated and
+    nothing but per-key partial totals is shuffled. Otherwise reviews are
+    first reduced to one row per ``(asin, key)`` inside each task and then
+    joined, so a product with a huge share of reviews is still one partial
+    row per task.
     """
+    w = F.col("listings")
+    if has_at_most(listings, max_broadcast_rows):
+        joined = reviews.join(F.broadcast(listings), "asin")
+        out = [
+            F.sum(w).alias("pairs"),
+            F.sum(F.when(F.col("overall").isNotNull(), w)).alias("rated"),
+            F.sum(F.col("overall") * w).alias("rating_sum"),
+        ]
+        if with_time:
+            out.append(F.sum(F.col("unixReviewTime").cast("decimal(38,0)") * w.cast("decimal(38,0)")).alias("time_sum"))
+        totals = joined.groupBy(*keys, *listing_keys).agg(*out)
+        return totals.withColumn("rated", F.coalesce("rated", F.lit(0)).cast("bigint"))
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.count("overall").alias("n_rated"),
@@ -116,7 +143,6 @@ def pair_totals(
     per_asin = reviews.groupBy("asin", *keys).agg(*aggs)
     joined = per_asin.join(listings, "asin")
     grouped = [c for c in per_asin.columns if c not in ("asin", "n", "n_rated", "s_rating", "s_time")]
-    w = F.col("listings")
     out = [
         F.sum(F.col("n") * w).alias("pairs"),
         F.sum(F.col("n_rated") * w).alias("rated"),

@@ -53,8 +53,10 @@ def common_words(corpus: DataFrame) -> DataFrame:
     not collected.
     """
     n_docs = corpus.select(F.count_distinct("doc_id")).scalar()
-    words = corpus.select("doc_id", F.explode(letter_words("text")).alias("word")).distinct()
-    per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    words = corpus.select("doc_id", F.explode(letter_words("text")).alias("word"))
+    # One distinct aggregation: (word, doc) pairs are deduplicated inside each
+    # task and shuffled once, by word.
+    per_word = words.groupBy("word").agg(F.count_distinct("doc_id").alias("docs"))
     return per_word.filter(F.col("docs") == n_docs).select("word")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.operators import reviews as ops
+from ratingtide.operators.joins import has_at_most
 from ratingtide.operators.market import company_matches
 from ratingtide.plans.common import (
     COUNT_FLOOR,
@@ -355,24 +356,31 @@ def distinct_reviewers_approx(
 ) -> DataFrame:
     """Approximate number of distinct reviewers of each company's products in the window.
 
-    Each asin's reviewers are first folded into a mergeable HyperLogLog
-    sketch (partially, before the shuffle); the sketches of a company's
-    products are then unioned and estimated. A product with a huge share of
-    reviews is one sketch, not one huge group.
+    Reviewers are folded into mergeable HyperLogLog sketches inside each
+    task. With few matching products (a size check) reviews are joined to
+    them where they are read and sketched per company; otherwise each asin
+    gets a sketch first and a company's sketches are unioned. A product with
+    a huge share of reviews is one sketch per task, never one huge group.
     """
     names = list(dict.fromkeys(companies))
-    matches = company_matches(spark, table(spark, base_dir, "products"), names, RATING_FLOOR)
-    per_asin = (
+    matches = company_matches(spark, table(spark, base_dir, "products"), names, RATING_FLOOR).select("asin", "company")
+    reviews = (
         ops.in_window(_reviews(spark, base_dir), begin, end)
         .filter(F.col("reviewerID").isNotNull())
-        .groupBy("asin")
-        .agg(F.hll_sketch_agg("reviewerID", lg_config_k).alias("sketch"))
-    )
-    per_company = (
-        per_asin.join(matches.select("asin", "company"), "asin")
-        .groupBy("company")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"))
+        .select("asin", "reviewerID")
     )
+    if has_at_most(matches):
+        # Few matching products: join where reviews are read, sketch per company.
+        per_company = reviews.join(F.broadcast(matches), "asin").groupBy("company").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_config_k)).alias("reviewers")
+        )
+    else:
+        per_asin = reviews.groupBy("asin").agg(F.hll_sketch_agg("reviewerID", lg_config_k).alias("sketch"))
+        per_company = (
+            per_asin.join(matches, "asin")
+            .groupBy("company")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"))
+        )
     wanted = spark.createDataFrame([(n,) for n in names], "company string")
     return F.broadcast(wanted).join(per_company, "company", "left").select(
         "company", F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers")

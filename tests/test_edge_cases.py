@@ -256,3 +256,21 @@ def test_vocabulary_stats_counts_empty_pages(spark):
     corpus = pages.select(F.col("title").alias("doc_id"), "text")
     stats = {r.doc_id: (r.pages, r.tokens, r.distinct_words) for r in text.vocabulary_stats(corpus).collect()}
     assert stats == {"b": (2, 3, 2), "c": (1, 0, 0)}
+
+
+def test_pair_totals_agree_with_and_without_broadcast(spark, sf_small):
+    from ratingtide.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of
+
+    r = reviews.in_window(read_table(spark, sf_small, "reviews"))
+    listings = reviews.listings_per_asin(reviews.matching_products(read_table(spark, sf_small, "products"), "zentora"))
+    key = [period_key(epoch_to_date("unixReviewTime"), "week").alias("date")]
+    for keys, with_time in ((key, False), ([F.col("reviewTime")], True), ([], False)):
+        small = reviews.pair_totals(r, listings, keys, with_time=with_time)
+        large = reviews.pair_totals(r, listings, keys, with_time=with_time, max_broadcast_rows=0)
+        assert_same_rows(rows_of(small), rows_of(large.select(*small.columns)))
+    joined = reviews.company_reviews(r, reviews.select_products(read_table(spark, sf_small, "products"), "zentora"))
+    shuffled = reviews.company_reviews(
+        r, reviews.select_products(read_table(spark, sf_small, "products"), "zentora"), max_broadcast_rows=0
+    )
+    assert_same_rows(rows_of(joined), rows_of(shuffled))
