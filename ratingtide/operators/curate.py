@@ -58,6 +58,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     so each task writes a contiguous span of months (few files per folder)
     while a busy month is still split across tasks.
     """
-    existing = spark.read.schema(_TABLE).parquet(path) if _exists(spark, path) else None
+    existing = None
+    if _exists(spark, path):
+        # Only the month folders the batch touches are read (a few hundred
+        # months at most reach the driver).
+        months = [r[0] for r in batch.select(
+            F.date_format(epoch_to_date("unixReviewTime"), "yyyy-MM")).distinct().collect()]
+        existing = spark.read.schema(_TABLE).parquet(path).filter(F.col(_MONTH).isin(months))
     fresh = new_rows(batch, existing).repartitionByRange(_MONTH, "unixReviewTime")
     fresh.write.mode("append").partitionBy(_MONTH).parquet(path)

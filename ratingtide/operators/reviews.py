@@ -261,6 +261,8 @@ def sample_pairs(
     p = products_with_position.select(
         *PRODUCT_COLUMNS, F.col("file_path").alias("p_file"), F.col("row_index").alias("p_row")
     )
+    if has_at_most(p):
+        p = F.broadcast(p)
     pairs = r.join(p, "asin")
     u = _uniform(seed, F.col("r_file"), F.col("r_row"), F.col("p_file"), F.col("p_row"))
     return pairs.filter(u < F.lit(float(fraction))).select(*REVIEW_COLUMNS, "title", "price")

@@ -80,14 +80,15 @@ def load_quotes(spark: SparkSession, base_dir: str, output: str | None = None) -
     """
     out = _out(spark, "quotes", output)
     quotes = parse_company_quotes(read_table(spark, base_dir, "quotes"), read_table(spark, base_dir, "companies"))
-    write_table(quotes, out, partition_by=["company"])
+    # Each task writes a contiguous run of companies and dates: few files per folder.
+    write_table(quotes.repartitionByRange("company", "date"), out, partition_by=["company"])
     return spark.read.schema(QUOTES).parquet(out).select(*QUOTES.names)
 
 
 def load_quote_files(spark: SparkSession, path: str, companies: DataFrame, output: str) -> DataFrame:
     """The same load for raw quote CSV files (one file per company) at ``path``."""
     quotes = parse_company_quotes(raw.read_quote_csv(spark, path), companies)
-    write_table(quotes, output, partition_by=["company"])
+    write_table(quotes.repartitionByRange("company", "date"), output, partition_by=["company"])
     return spark.read.schema(QUOTES).parquet(output).select(*QUOTES.names)
 
 

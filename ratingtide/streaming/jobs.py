@@ -108,23 +108,29 @@ def ingest_tweets(tweets: DataFrame, output: str, checkpoint: str, available_now
     return writer.start(output)
 
 
-def _distinct_tweets(tweets: DataFrame, lateness: str) -> DataFrame:
-    """Tweets once per id. Copies are identical, so the event time is part of the
-    key; the watermark then lets Spark forget ids older than ``lateness``."""
-    timed = tweets.withColumn("ts", F.timestamp_millis("timestamp_ms")).withWatermark("ts", lateness)
-    return timed.dropDuplicates(["id", "ts"])
+def _distinct_tweets(tweets: DataFrame, lateness: str, *columns) -> DataFrame:
+    """``id, ts, *columns`` once per tweet id.
+
+    Copies are identical, so the event time is part of the key and the
+    watermark lets Spark forget ids older than ``lateness``. Only the needed
+    columns are kept before the shuffle.
+    """
+    timed = tweets.select("id", F.timestamp_millis("timestamp_ms").alias("ts"), *columns)
+    return timed.withWatermark("ts", lateness).dropDuplicates(["id", "ts"])
 
 
 def hourly_tag_counts(tweets: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming ``window_start, hashtag, count`` per clock hour over distinct tweets."""
-    tags = _distinct_tweets(tweets, lateness).select("ts", F.explode(entity_tags("entities")).alias("hashtag"))
+    tags = _distinct_tweets(tweets, lateness, "entities").select(
+        "ts", F.explode(entity_tags("entities")).alias("hashtag")
+    )
     counts = tags.groupBy(F.window("ts", "1 hour"), "hashtag").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.start").alias("window_start"), "hashtag", "count")
 
 
 def user_tweet_counts(tweets: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming ``screen_name, tweets, last_ts`` over distinct tweets with a screen name."""
-    named = _distinct_tweets(tweets, lateness).select(F.col("user.screen_name").alias("screen_name"), "ts")
+    named = _distinct_tweets(tweets, lateness, F.col("user.screen_name").alias("screen_name"))
     named = named.filter(F.col("screen_name").isNotNull())
     return named.groupBy("screen_name").agg(
         F.count(F.lit(1)).alias("tweets"), F.max("ts").alias("last_ts")
