@@ -3,16 +3,26 @@
 Both are iterative DataFrame jobs. Each round is a join of the edge list to
 the current node values plus an aggregation by node; aggregations combine
 inside each task first, so a product linked from a large share of all lists
-becomes one partial sum per task. Every round's node table is checkpointed
-to the shared checkpoint folder, which keeps the plan short and lets a round
-survive the loss of an executor without recomputing earlier rounds.
+becomes one partial sum per task. The edge list is hash-partitioned by its
+source once and kept persisted, so rounds shuffle node values only, never
+the edges again (lost blocks are recomputed from the short edge lineage).
+Every round's node table is checkpointed to the shared checkpoint folder,
+which keeps the plan short and lets a round survive the loss of an executor
+without recomputing earlier rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def _by_source(links: DataFrame) -> DataFrame:
+    """Links hash-partitioned by ``src`` and persisted, for joins in every round."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
 from ratingtide.operators.catalog import also_bought_rows
 
 
@@ -43,41 +53,48 @@ def pagerank(
     iteration stops when the total absolute change of a round falls below
     ``tol`` (default ``1e-9 / N``, so every node's rank is settled to about
     nine digits). A round is one checkpointed node table plus one aggregate
-    that yields both the change and the next round's dangling rank.
+    that yields both the change and the next round's dangling rank; links
+    carry ``1/outdeg`` of their source, so a round is one join and one sum.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     if tol is None:
         tol = max(1e-9 / n, 1e-15)
-    outdeg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
+    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    links = _by_source(
+        edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+    )
     state = (
-        nodes.join(outdeg, "id", "left")
-        .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
+        nodes.join(outdeg.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", F.col("outdeg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
-    dangling = state.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    dangling = state.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
     for _ in range(int(max_iter)):
-        shares = state.filter(F.col("outdeg") > 0).select(
-            F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share")
+        sources = state.filter(~F.col("dangling")).select(F.col("id").alias("src"), "rank")
+        inflow = (
+            links.join(sources, "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        inflow = edges.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
         spread = base + damping * dangling / n
         nxt = state.join(inflow, "id", "left").select(
             "id",
-            "outdeg",
+            "dangling",
             (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
         nxt = nxt.checkpoint(eager=True)
         change, dangling = nxt.agg(
             F.sum(F.abs(F.col("rank") - F.col("prev"))),
-            F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        state = nxt.select("id", "outdeg", "rank")
+        state = nxt.select("id", "dangling", "rank")
         if change is None or change < tol:
             break
+    links.unpersist()
     return state.select("id", "rank")
 
 
@@ -89,8 +106,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
     and its neighbours, then jumps it to its label's own label, which halves
     long chains; rounds stop when no label changes.
     """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.distinct().checkpoint(eager=True)
+    both_ways = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = _by_source(both_ways.distinct())
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     for _ in range(int(max_iter)):
         seen = (
@@ -113,5 +130,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
         labels = nxt.select("id", "label")
         if changed == 0:
             break
+    links.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
