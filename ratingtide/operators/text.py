@@ -38,11 +38,11 @@ def postings(corpus: DataFrame) -> DataFrame:
 def inverted_index(corpus: DataFrame) -> DataFrame:
     """Each word with the sorted, distinct list of documents containing it.
 
-    The list for a very common word grows with the number of documents; use
-    ``postings`` where that matters.
+    Each task collects a word's distinct documents before the one shuffle by
+    word. The list for a very common word grows with the number of
+    documents; use ``postings`` where that matters.
     """
-    pairs = token_rows(corpus).distinct()
-    return pairs.groupBy("word").agg(F.array_sort(F.collect_list("doc_id")).alias("docs"))
+    return token_rows(corpus).groupBy("word").agg(F.array_sort(F.collect_set("doc_id")).alias("docs"))
 
 
 def common_words(corpus: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from ratingtide.plans.common import (
     RATING_FLOOR,
     table,
 )
-from ratingtide.plans.reviews import _IN_WINDOW, _UTC_DAY, _pairs_sql
+from ratingtide.plans.reviews import _R_IN_WINDOW, _UTC_DAY, _pairs_sql
 
 # SQL fragments: typed quote lines of one company or of the six default companies.
 _QUOTE_FIELDS = """CAST(try_strptime(q.date, '%Y/%m/%d') AS DATE) AS date,
@@ -51,7 +51,7 @@ _PAIRS_MANY = f"""m AS (
 pairs AS (
   SELECT m.company, r.asin, r.reviewerID, r.overall, {_UTC_DAY} AS date
   FROM reviews r JOIN m ON r.asin = m.asin
-  WHERE r.{_IN_WINDOW.replace(' AND ', ' AND r.')})"""
+  WHERE {_R_IN_WINDOW})"""
 
 
 def _quotes(spark: SparkSession, base_dir: str, names: Sequence[str]) -> DataFrame:

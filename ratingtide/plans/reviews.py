@@ -30,16 +30,17 @@ from ratingtide.sources.tables import read_with_position
 
 # SQL fragments shared by the statements below (company zentora, 2013 window).
 _IN_WINDOW = "unixReviewTime > 1356998400 AND unixReviewTime < 1388534400"
+_R_IN_WINDOW = "r.unixReviewTime > 1356998400 AND r.unixReviewTime < 1388534400"
 _UTC_DAY = "(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER))"
 
 
 def _pairs_sql(floor: float, needle: str = " zentora ") -> str:
+    """Reviews in the window joined to product rows whose title holds ``needle``."""
     return f"""pairs AS (
   SELECT r.reviewerID, r.asin, r.overall, r.summary, r.unixReviewTime, r.reviewTime,
          p.title, p.price, {_UTC_DAY} AS date
   FROM reviews r JOIN products p ON r.asin = p.asin
-  WHERE strpos(lower(p.title), '{needle}') > 0 AND p.price > {floor}
-    AND r.{_IN_WINDOW.replace(' AND ', ' AND r.')})"""
+  WHERE strpos(lower(p.title), '{needle}') > 0 AND p.price > {floor} AND {_R_IN_WINDOW})"""
 
 
 def _matched(spark: SparkSession, base_dir: str, company: str, floor: float, mode: str = "word") -> DataFrame:
