@@ -278,3 +278,49 @@ def quote_coverage(raw: DataFrame, companies: DataFrame) -> DataFrame:
         "last_date",
         F.coalesce(F.col("quote_lines") - F.col("distinct_lines"), zero).alias("repeated_lines"),
     )
+
+
+def title_spans(products: DataFrame, max_words: int) -> DataFrame:
+    """``asin, span``: each distinct run of 1 to ``max_words`` space-separated
+    pieces of a product row's lower-cased title, excluding its first and last
+    piece, once per product row.
+
+    A name ``c`` (no leading or trailing space) sits in a title with a space on
+    each side exactly when it equals such a span, so matching becomes an
+    equality join instead of comparing every title with every name.
+    """
+    pieces = F.split(F.lower(F.col("title")), " ")
+    n = F.size(pieces)
+    spans = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(n - F.lit(2), F.lit(1))),
+            lambda start: F.transform(
+                F.sequence(F.lit(1), F.lit(int(max_words))),
+                lambda width: F.when(
+                    start + width <= n - F.lit(1),
+                    F.array_join(F.slice(pieces, start + 1, width), " "),
+                ),
+            ),
+        )
+    )
+    distinct_spans = F.array_distinct(F.filter(spans, lambda s: s.isNotNull()))
+    return products.select("asin", F.explode(distinct_spans).alias("span"))
+
+
+def all_company_matches(products: DataFrame, companies: DataFrame, floor: float = 50.0) -> DataFrame:
+    """``asin, company, listings`` for every product row naming any listed company.
+
+    Word match (a space on each side), price above ``floor``. The companies
+    table is joined by equality on title spans, so neither side is collected
+    or compared pairwise; only the longest name's word count reaches the driver.
+    """
+    names = companies.select("company", F.lower(F.col("company")).alias("span")).filter(
+        F.col("company").isNotNull() & (F.length("span") > 0)
+    )
+    longest = names.agg(F.max(F.size(F.split("span", " ")))).first()[0]
+    if longest is None:
+        return products.filter(F.lit(False)).select("asin", F.lit(None).cast("string").alias("company"),
+                                                    F.lit(0).cast("bigint").alias("listings"))
+    candidates = products.filter(F.col("price") > F.lit(float(floor))).filter(F.col("title").isNotNull())
+    matched = title_spans(candidates, int(longest)).join(names, "span")
+    return listings_per_asin(matched.select("asin", "company"), ["company"])

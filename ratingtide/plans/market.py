@@ -373,6 +373,34 @@ def company_scorecard(
     )
 
 
+COMPANY_MONTHLY_RATINGS_SQL = f"""
+WITH m AS (
+  SELECT p.asin, c.company FROM products p JOIN companies c
+    ON strpos(lower(p.title), ' ' || lower(c.company) || ' ') > 0
+  WHERE p.price > 50),
+pairs AS (
+  SELECT m.company, r.overall, {_UTC_DAY} AS date
+  FROM reviews r JOIN m ON r.asin = m.asin WHERE {_R_IN_WINDOW})
+SELECT company, strftime(date, '%Y-%m') AS month, count(*) AS reviews, avg(overall) AS avgRating
+FROM pairs GROUP BY 1, 2
+"""
+
+
+def company_monthly_ratings(
+    spark: SparkSession, base_dir: str, begin: int = DEFAULT_BEGIN, end: int = DEFAULT_END
+) -> DataFrame:
+    """Every listed company's review count and mean rating per calendar month.
+
+    All companies of the companies table in one pass: product titles are
+    matched to names by an equality join on title word spans (a space on
+    each side, price above 50), then reviews in the window are weighted by
+    matching product rows. Columns ``company, month, reviews, avgRating``.
+    """
+    listings = ops.all_company_matches(table(spark, base_dir, "products"), table(spark, base_dir, "companies"))
+    ratings = ops.company_ratings(table(spark, base_dir, "reviews"), listings, "year_month", begin, end)
+    return ratings.select("company", F.col("date").alias("month"), F.col("pairs").alias("reviews"), "avgRating")
+
+
 # --- quote files ----------------------------------------------------------------------
 
 COMPANY_QUOTE_COVERAGE_SQL = """

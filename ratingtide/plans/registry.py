@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rating_close_correlation": market.rating_close_correlation,
     "company_scorecard": market.company_scorecard,
     "company_quote_coverage": market.company_quote_coverage,
+    "company_monthly_ratings": market.company_monthly_ratings,
     # texts
     "word_count": text.word_count,
     "top_words": text.top_words,

@@ -274,3 +274,16 @@ def test_pair_totals_agree_with_and_without_broadcast(spark, sf_small):
         r, reviews.select_products(read_table(spark, sf_small, "products"), "zentora"), max_broadcast_rows=0
     )
     assert_same_rows(rows_of(joined), rows_of(shuffled))
+
+
+def test_span_join_matches_like_word_search(spark):
+    from ratingtide.schemas import COMPANIES
+
+    titles = ["Acme Phone", "New ACME Phone", "Case for Acme", "big acme  acme x", None, "x big co y",
+              "x big  co y", "x acme", " acme ", "x\tacme y"]
+    p = products_df(spark, [(str(i), t, 200.0) for i, t in enumerate(titles)])
+    names = ["acme", "big co", "big  co"]
+    c = spark.createDataFrame([(n, n, n, None, "X") for n in names], COMPANIES)
+    got = sorted((r.asin, r.company, r.listings) for r in market.all_company_matches(p, c).collect())
+    want = sorted((str(i), n, 1) for i, t in enumerate(titles) if t for n in names if f" {n} " in t.lower())
+    assert got == want
