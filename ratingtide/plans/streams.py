@@ -23,8 +23,13 @@ from ratingtide.sources.tables import table_path
 from ratingtide.streaming import jobs
 from ratingtide.streaming.upsert import UpsertTable
 
+# Files taken per micro-batch, so a large backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
-def _arrivals(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def _arrivals(
+    spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Stream a table: its folder of part files, or the single file it is."""
     path = table_path(base_dir, name)
     parsed = urlparse(path)
