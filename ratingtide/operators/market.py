@@ -144,10 +144,13 @@ def company_ratings(
     timeframe: str = "day",
     begin: int = DEFAULT_BEGIN,
     end: int = DEFAULT_END,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """``company, date, pairs, avgRating`` per company and period, one review scan."""
     key = period_key(epoch_to_date("unixReviewTime"), timeframe).alias("date")
-    totals = pair_totals(in_window(reviews, begin, end), listings, [key], listing_keys=["company"])
+    totals = pair_totals(
+        in_window(reviews, begin, end), listings, [key], listing_keys=["company"], broadcast=broadcast
+    )
     return totals.select("company", "date", "pairs", mean_rating(totals).alias("avgRating"))
 
 

@@ -93,6 +93,15 @@ def company_reviews(
     return reviews.select(*REVIEW_COLUMNS).join(selected, "asin").select(*REVIEW_COLUMNS, "title", "price")
 
 
+def few(matched: DataFrame) -> bool:
+    """Whether matching product rows are few enough to broadcast their listings.
+
+    Checked on the rows themselves (a scan that stops early, no shuffle);
+    listings per asin are never more than the rows.
+    """
+    return has_at_most(matched, MAX_BROADCAST_ROWS)
+
+
 def listings_per_asin(products: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Number of product rows per asin (and per any extra key such as company)."""
     return products.groupBy("asin", *extra_keys).agg(F.count(F.lit(1)).alias("listings"))
@@ -104,7 +113,7 @@ def pair_totals(
     keys: Sequence[Column] = (),
     listing_keys: Sequence[str] = (),
     with_time: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Totals over pairs per key, without materialising the pairs.
 
@@ -114,7 +123,8 @@ def pair_totals(
     key columns, ``listing_keys``, ``pairs`` (all pairs), ``rated`` (pairs with
     a rating), ``rating_sum`` and optionally ``time_sum`` (exact decimal).
 
-    When the listings pass a size check they are broadcast and joined inside
+    When the listings pass a size check (``broadcast``; by default the
+    listings themselves are checked) they are broadcast and joined inside
     each scan task, so only reviews of matching products are aggregated and
     nothing but per-key partial totals is shuffled. Otherwise reviews are
     first reduced to one row per ``(asin, key)`` inside each task and then
@@ -122,7 +132,9 @@ def pair_totals(
     row per task.
     """
     w = F.col("listings")
-    if has_at_most(listings, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = has_at_most(listings)
+    if broadcast:
         joined = reviews.join(F.broadcast(listings), "asin")
         out = [
             F.sum(w).alias("pairs"),
@@ -171,7 +183,7 @@ def rating_by_period(
     """
     check_timeframe(timeframe)
     key = period_key(epoch_to_date("unixReviewTime"), timeframe).alias("date")
-    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched), [key])
+    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched), [key], broadcast=few(matched))
     return totals.select("date", F.col("pairs"), mean_rating(totals).alias("avgRating"))
 
 
@@ -191,7 +203,7 @@ def count_pairs(
     reviews: DataFrame, matched: DataFrame, begin: int = DEFAULT_BEGIN, end: int = DEFAULT_END
 ) -> DataFrame:
     """Exact number of pairs: one row ``count`` (0 when there are none)."""
-    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched))
+    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched), broadcast=few(matched))
     return totals.select(F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("count"))
 
 
@@ -202,7 +214,7 @@ def overall_rating(
 
     Each product row is joined once, so a product listed twice weighs twice.
     """
-    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched))
+    totals = pair_totals(in_window(reviews, begin, end), listings_per_asin(matched), broadcast=few(matched))
     return totals.select(mean_rating(totals).alias("avgRating"))
 
 
@@ -215,6 +227,7 @@ def rating_by_review_time(
         listings_per_asin(matched),
         [F.col("reviewTime")],
         with_time=True,
+        broadcast=few(matched),
     )
     return totals.select(
         "reviewTime",

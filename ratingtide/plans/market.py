@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingtide.functions.numbers import exact_mean
 from ratingtide.operators import market as ops
-from ratingtide.operators.reviews import in_window, listings_per_asin, matching_products
+from ratingtide.operators.reviews import few, in_window, listings_per_asin, matching_products
 from ratingtide.plans.common import (
     DEFAULT_BEGIN,
     DEFAULT_COMPANIES,
@@ -152,6 +152,7 @@ def rating_vs_stock(
         timeframe,
         begin,
         end,
+        broadcast=few(matched),
     )
     return ops.rating_vs_close(ratings, quotes, timeframe, ["company"]).drop("company")
 

@@ -266,8 +266,8 @@ def test_pair_totals_agree_with_and_without_broadcast(spark, sf_small):
     listings = reviews.listings_per_asin(reviews.matching_products(read_table(spark, sf_small, "products"), "zentora"))
     key = [period_key(epoch_to_date("unixReviewTime"), "week").alias("date")]
     for keys, with_time in ((key, False), ([F.col("reviewTime")], True), ([], False)):
-        small = reviews.pair_totals(r, listings, keys, with_time=with_time)
-        large = reviews.pair_totals(r, listings, keys, with_time=with_time, max_broadcast_rows=0)
+        small = reviews.pair_totals(r, listings, keys, with_time=with_time, broadcast=True)
+        large = reviews.pair_totals(r, listings, keys, with_time=with_time, broadcast=False)
         assert_same_rows(rows_of(small), rows_of(large.select(*small.columns)))
     joined = reviews.company_reviews(r, reviews.select_products(read_table(spark, sf_small, "products"), "zentora"))
     shuffled = reviews.company_reviews(
