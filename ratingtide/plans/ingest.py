@@ -40,9 +40,12 @@ LOAD_PRODUCTS_SQL = "SELECT asin, title, price, imUrl, related, salesRank, categ
 
 
 def load_products(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Store the catalogue as a typed product table, every row and value as given."""
+    """Store the catalogue as a typed product table, every row and value as given.
+
+    Rows are clustered by asin, so a lookup by asin reads few files.
+    """
     out = _out(spark, "products", output)
-    write_table(read_products(spark, table_path(base_dir, "products")), out)
+    write_table(read_products(spark, table_path(base_dir, "products")).repartitionByRange("asin"), out)
     return spark.read.schema(PRODUCTS).parquet(out)
 
 
@@ -54,10 +57,16 @@ FROM reviews
 
 
 def load_reviews(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Store the reviews as a typed table with their UTC review ``date``."""
+    """Store the reviews as a typed table with their UTC review ``date``.
+
+    Rows are range-partitioned by review time, so each file covers a span of
+    time and a time-window filter skips the files (and row groups) outside
+    it by their min/max statistics.
+    """
     out = _out(spark, "reviews", output)
     reviews = read_reviews(spark, table_path(base_dir, "reviews"))
-    write_table(reviews.withColumn("date", epoch_to_date("unixReviewTime")), out)
+    typed = reviews.withColumn("date", epoch_to_date("unixReviewTime")).repartitionByRange("unixReviewTime")
+    write_table(typed, out)
     return spark.read.parquet(out).select(*REVIEWS.names, "date")
 
 

@@ -14,6 +14,7 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ratingtide.operators.reviews import listings_per_asin, matching_products
 from ratingtide.plans.common import DEFAULT_COMPANY, RATING_FLOOR, table
@@ -56,7 +57,8 @@ def load_tweets(spark: SparkSession, base_dir: str, run_dir: str | None = None)
     run = _run_dir(spark, "tweets", run_dir)
     stream = _arrivals(spark, base_dir, "tweets", TWEETS)
     jobs.run_until_caught_up(jobs.ingest_tweets(stream, f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.schema(FLAT_TWEETS).parquet(f"{run}/table")
+    with_day = StructType([*FLAT_TWEETS.fields, StructField("day", DateType())])
+    return spark.read.schema(with_day).parquet(f"{run}/table").select(*FLAT_TWEETS.names)
 
 
 def _upsert(spark: SparkSession, aggregated: DataFrame, run: str, keys, schema) -> DataFrame:

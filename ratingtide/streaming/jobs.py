@@ -96,11 +96,17 @@ def flatten_tweets(tweets: DataFrame) -> DataFrame:
 
 
 def ingest_tweets(tweets: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append every delivered tweet, flattened, to the Parquet table at ``output``."""
+    """Append every delivered tweet, flattened, to the Parquet table at ``output``.
+
+    The table is split into folders by the UTC ``day`` of the tweet, so jobs
+    over a time range read only its days.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    flat = flatten_tweets(tweets).withColumn("day", utc_day)
     writer = (
-        flatten_tweets(tweets)
-        .writeStream.format("parquet")
+        flat.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("day")
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -32,3 +32,18 @@ def test_unknown_timeframe_is_an_error(spark, sf_tiny):
     with pytest.raises(ValueError):
         main(["review_count", "--data", sf_tiny, "--company", "zentora", "--timeframe", "fortnight",
               "--output", tempfile.mkdtemp(prefix="cli-")])
+
+
+def test_reviews_as_json_lines_and_changes_as_headerless_csv(spark, sf_tiny):
+    import json
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["company_reviews", "--data", sf_tiny, "--company", "zentora", "--output", out + "/reviews"])
+    lines = spark.read.text(out + "/reviews").collect()
+    assert all(set(json.loads(r.value)) <= {"asin", "overall", "summary", "unixReviewTime", "reviewTime",
+                                             "title", "price"} for r in lines)
+    main(["rating_stock_pct_change", "--data", sf_tiny, "--company", "zentora", "--output", out + "/changes"])
+    rows = spark.read.csv(out + "/changes").collect()
+    expected = market.rating_stock_pct_change(spark, sf_tiny).count()
+    assert len(rows) == expected
+    assert all(r[0] != "date" for r in rows)
