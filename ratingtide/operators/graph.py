@@ -98,25 +98,59 @@ def pagerank(
     return state.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+# Links handled by one task for one node in a round: a node with more links
+# (a product named in a large share of all lists) is split into several
+# salted keys, each holding at most this many.
+LINKS_PER_SALT = 50_000
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_iter: int = 200, links_per_salt: int = LINKS_PER_SALT
+) -> DataFrame:
     """Connected components of the undirected graph: ``id, component, size``.
 
     ``component`` is the smallest id (code point order) in the component.
     Each round moves every node's label to the smallest label among itself
     and its neighbours, then jumps it to its label's own label, which halves
     long chains; rounds stop when no label changes.
+
+    Links are keyed by ``(src, salt)``: a node with many links gets several
+    salts (one per ``links_per_salt`` links, a link's salt fixed by a hash of
+    its other end), and its label is repeated once per salt. A hub linked to
+    a third of the graph is therefore spread over many tasks.
     """
     both_ways = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = _by_source(both_ways.distinct())
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    both_ways = both_ways.distinct()
+    degree = both_ways.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    salts = degree.select(
+        F.col("src").alias("id"), F.ceil(F.col("deg") / F.lit(int(links_per_salt))).cast("int").alias("salts")
+    )
+    salted = both_ways.join(degree, "src").select(
+        "src",
+        "dst",
+        F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / F.lit(int(links_per_salt)))).cast("int").alias("salt"),
+    )
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = (
+        nodes.join(salts, "id", "left")
+        .select("id", F.col("id").alias("label"), F.coalesce("salts", F.lit(1)).alias("salts"))
+        .checkpoint(eager=True)
+    )
     for _ in range(int(max_iter)):
+        spread = labels.select(
+            F.col("id").alias("src"), "label", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        )
         seen = (
-            links.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            links.join(spread, ["src", "salt"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("nb"))
         )
         moved = labels.join(seen, "id", "left").select(
-            "id", F.least("label", F.coalesce("nb", "label")).alias("label"), F.col("label").alias("old")
+            "id",
+            "salts",
+            F.least("label", F.coalesce("nb", "label")).alias("label"),
+            F.col("label").alias("old"),
         )
         jumped = moved.alias("a").join(
             moved.select(F.col("id").alias("lid"), F.col("label").alias("ll")).alias("b"),
@@ -124,10 +158,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
             "left",
         )
         nxt = jumped.select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
+            "id", "salts", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
         ).checkpoint(eager=True)
         changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("id", "label")
+        labels = nxt.select("id", "label", "salts")
         if changed == 0:
             break
     links.unpersist()

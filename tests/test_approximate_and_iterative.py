@@ -201,3 +201,20 @@ def test_sentiment_accuracy_on_later_reviews(spark, sf_small):
     assert stats.n == later
     assert stats.accuracy >= 0.85
     assert stats.accuracy > max(stats.positive, 1 - stats.positive)
+
+
+def test_components_split_a_hub_over_salts(spark):
+    # A hub linked to every other node, plus a separate pair.
+    rows = [("hub", [f"s{i:03d}" for i in range(300)]), ("x", ["y"])]
+    p = _product_rows(spark, rows)
+    got = graph.connected_components(graph.co_purchase_nodes(p), graph.co_purchase_edges(p), links_per_salt=7)
+    sizes = {r.id: (r.component, r.size) for r in got.collect()}
+    assert sizes["hub"] == ("hub", 301) and sizes["s150"] == ("hub", 301)
+    assert sizes["x"] == ("x", 2) and sizes["y"] == ("x", 2)
+    nodes, edges = _graph_of(SMALL_GRAPH)
+    small = _product_rows(spark, SMALL_GRAPH)
+    salted = {r.id: r.component for r in graph.connected_components(
+        graph.co_purchase_nodes(small), graph.co_purchase_edges(small), links_per_salt=1).collect()}
+    plain = {r.id: r.component for r in graph.connected_components(
+        graph.co_purchase_nodes(small), graph.co_purchase_edges(small)).collect()}
+    assert salted == plain
