@@ -182,20 +182,6 @@ def count_ratings(
     return ops.count_pairs(_reviews(spark, base_dir), _matched(spark, base_dir, company, COUNT_FLOOR), begin, end)
 
 
-def _count_by(timeframe: str):
-    def job(
-        spark: SparkSession,
-        base_dir: str,
-        company: str = DEFAULT_COMPANY,
-        begin: int = DEFAULT_BEGIN,
-        end: int = DEFAULT_END,
-    ) -> DataFrame:
-        matched = _matched(spark, base_dir, company, COUNT_FLOOR)
-        return ops.count_reviews(_reviews(spark, base_dir), matched, timeframe, begin=begin, end=end)
-
-    return job
-
-
 def review_count(
     spark: SparkSession,
     base_dir: str,
@@ -205,7 +191,8 @@ def review_count(
     end: int = DEFAULT_END,
 ) -> DataFrame:
     """Number of the company's reviews per period; an unknown timeframe raises."""
-    return _count_by(timeframe)(spark, base_dir, company, begin, end)
+    matched = _matched(spark, base_dir, company, COUNT_FLOOR)
+    return ops.count_reviews(_reviews(spark, base_dir), matched, timeframe, begin=begin, end=end)
 
 
 REVIEW_COUNT_BY_DAY_SQL = f"WITH {_pairs_sql(25)} SELECT date, count(*) AS count FROM pairs GROUP BY date"
@@ -218,29 +205,22 @@ REVIEW_COUNT_BY_MONTH_SQL = (
     "FROM pairs GROUP BY 1"
 )
 
-review_count_by_day = _count_by("day")
-review_count_by_day.__doc__ = "Number of the company's reviews per UTC day in the window."
-review_count_by_week = _count_by("week")
-review_count_by_week.__doc__ = "Number of the company's reviews per ISO week number, years merged."
-review_count_by_month = _count_by("month")
-review_count_by_month.__doc__ = "Number of the company's reviews per month number, years merged."
+def review_count_by_day(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Number of the company's reviews per UTC day in the window."""
+    return review_count(spark, base_dir, company, "day", **window)
 
 
-# --- mean ratings ------------------------------------------------------------------
+def review_count_by_week(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Number of the company's reviews per ISO week number, years merged."""
+    return review_count(spark, base_dir, company, "week", **window)
+
 
-def _avg_by(timeframe: str):
-    def job(
-        spark: SparkSession,
-        base_dir: str,
-        company: str = DEFAULT_COMPANY,
-        begin: int = DEFAULT_BEGIN,
-        end: int = DEFAULT_END,
-    ) -> DataFrame:
-        matched = _matched(spark, base_dir, company, RATING_FLOOR)
-        return ops.avg_rating(_reviews(spark, base_dir), matched, timeframe, begin=begin, end=end)
+def review_count_by_month(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Number of the company's reviews per month number, years merged."""
+    return review_count(spark, base_dir, company, "month", **window)
 
-    return job
 
+# --- mean ratings ------------------------------------------------------------------
 
 def avg_rating_by(
     spark: SparkSession,
@@ -251,7 +231,8 @@ def avg_rating_by(
     end: int = DEFAULT_END,
 ) -> DataFrame:
     """Mean rating of the company's reviews per period; an unknown timeframe raises."""
-    return _avg_by(timeframe)(spark, base_dir, company, begin, end)
+    matched = _matched(spark, base_dir, company, RATING_FLOOR)
+    return ops.avg_rating(_reviews(spark, base_dir), matched, timeframe, begin=begin, end=end)
 
 
 AVG_RATING_BY_DAY_SQL = f"WITH {_pairs_sql(50)} SELECT date, avg(overall) AS avgRating FROM pairs GROUP BY date"
@@ -272,16 +253,31 @@ AVG_RATING_BY_10DAYS_SQL = (
     "avg(overall) AS avgRating FROM pairs GROUP BY 1"
 )
 
-avg_rating_by_day = _avg_by("day")
-avg_rating_by_day.__doc__ = "Mean rating of the company's reviews per UTC day in the window."
-avg_rating_by_week = _avg_by("week")
-avg_rating_by_week.__doc__ = "Mean rating per ISO week number, years merged."
-avg_rating_by_month = _avg_by("month")
-avg_rating_by_month.__doc__ = "Mean rating per month number, years merged."
-avg_rating_by_year_month = _avg_by("year_month")
-avg_rating_by_year_month.__doc__ = "Mean rating per calendar month (yyyy-MM)."
-avg_rating_by_10days = _avg_by("10days")
-avg_rating_by_10days.__doc__ = "Mean rating per ten-day bucket (days 1-9, 10-19, 20-29, 30-31)."
+def avg_rating_by_day(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Mean rating of the company's reviews per UTC day in the window."""
+    return avg_rating_by(spark, base_dir, company, "day", **window)
+
+
+def avg_rating_by_week(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Mean rating per ISO week number, years merged."""
+    return avg_rating_by(spark, base_dir, company, "week", **window)
+
+
+def avg_rating_by_month(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Mean rating per month number, years merged."""
+    return avg_rating_by(spark, base_dir, company, "month", **window)
+
+
+def avg_rating_by_year_month(
+    spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window
+) -> DataFrame:
+    """Mean rating per calendar month (yyyy-MM)."""
+    return avg_rating_by(spark, base_dir, company, "year_month", **window)
+
+
+def avg_rating_by_10days(spark: SparkSession, base_dir: str, company: str = DEFAULT_COMPANY, **window) -> DataFrame:
+    """Mean rating per ten-day bucket (days 1-9, 10-19, 20-29, 30-31)."""
+    return avg_rating_by(spark, base_dir, company, "10days", **window)
 
 
 AVG_RATING_OVERALL_SQL = f"WITH {_pairs_sql(50)} SELECT avg(overall) AS avgRating FROM pairs"
@@ -338,8 +334,11 @@ def count_ratings_within_time_limit(
     """
     matched = _matched(spark, base_dir, company, COUNT_FLOOR).select("asin")
     reviews = ops.in_window(_reviews(spark, base_dir), begin, end).select("asin")
-    pairs = reviews.join(matched, "asin").select(F.lit(1).alias("one"))
-    per_task = pairs.rdd.mapPartitions(lambda rows: [float(sum(1 for _ in rows))])
+    if ops.few(matched):
+        matched = F.broadcast(matched)
+    pairs = reviews.join(matched, "asin").select(F.lit(1).cast("tinyint").alias("one"))
+    # Each task counts its rows from Arrow batches and yields one number.
+    per_task = pairs.mapInArrow(_count_batches, "n bigint").rdd.map(lambda row: float(row.n))
     bounded = per_task.sumApprox(int(timeout_ms), float(confidence))
     return spark.createDataFrame(
         [(int(round(bounded)), float(bounded.low), float(bounded.high), float(bounded.confidence))],
@@ -347,6 +346,12 @@ def count_ratings_within_time_limit(
     )
 
 
+def _count_batches(batches):
+    import pyarrow as pa
+
+    yield pa.RecordBatch.from_pydict({"n": [sum(b.num_rows for b in batches)]})
+
+
 def distinct_reviewers_approx(
     spark: SparkSession,
     base_dir: str,
