@@ -20,7 +20,8 @@ def _col(c: Column | str) -> Column:
 
 def _split(text: Column) -> Column:
     # Leading or trailing space leaves empty pieces; they are not tokens.
-    return F.filter(F.split(text, SPACE_RUN), lambda t: F.length(t) > 0)
+    # (array_remove is compiled; a filter lambda would run interpreted per token.)
+    return F.array_remove(F.split(text, SPACE_RUN), "")
 
 
 def raw_tokens(text: Column | str) -> Column:
@@ -45,9 +46,18 @@ def letter_words(text: Column | str) -> Column:
     return _split(F.lower(letters))
 
 
+# A token that starts with "#": a "#" at the start of the text or after white space,
+# with the rest of its token.
+_HASHTAG = r"(?<![^\p{IsWhite_Space}])#[^\p{IsWhite_Space}]*"
+# A "#" that starts a token.
+_LEADING_HASH = r"(?<![^\p{IsWhite_Space}])#"
+# A run of characters that are neither letters, digits nor white space, ending a token.
+_TRAILING_MARKS = r"[^\p{L}\p{N}\p{IsWhite_Space}]+(?![^\p{IsWhite_Space}])"
+
+
 def hashtag_tokens(text: Column | str) -> Column:
-    """Raw tokens that start with ``#``, exactly as written (``#Tag!`` stays)."""
-    return F.filter(raw_tokens(text), lambda t: t.startswith("#"))
+    """Raw tokens that start with ``#``, exactly as written (``#Tag!`` stays, ``a#b`` is none)."""
+    return F.regexp_extract_all(_col(text), F.lit(_HASHTAG), 0)
 
 
 def mention_tokens(text: Column | str) -> Column:
@@ -55,10 +65,11 @@ def mention_tokens(text: Column | str) -> Column:
 
     ``#Zentora!`` gives ``zentora``; ``Zentoraic`` stays ``zentoraic``.
     """
-    return F.transform(
-        tokens(text),
-        lambda t: F.regexp_replace(F.regexp_replace(t, r"^#", ""), r"[^\p{L}\p{N}]+$", ""),
-    )
+    # Done on the whole text, which equals doing it token by token: the first
+    # pattern only matches a "#" that starts a token, the second only a run
+    # that ends one. A token left empty matches no name.
+    cleaned = F.regexp_replace(F.regexp_replace(F.lower(_col(text)), _LEADING_HASH, ""), _TRAILING_MARKS, "")
+    return _split(cleaned)
 
 
 def entity_tags(entities: Column | str = "entities") -> Column:
