@@ -204,6 +204,39 @@ def pct_change_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def volatility_by_company(series: DataFrame, names: Sequence[str], spark: SparkSession) -> DataFrame:
+    """How much each company's daily rating and close move: one row per requested company.
+
+    From the daily series (one row per date after keeping the smallest
+    close): ``n_days``, ``rating_stddev`` (sample standard deviation of the
+    daily mean rating) and ``close_change_stddev`` (sample standard deviation
+    of the day-to-day percent change of the close). Null when fewer than two
+    values exist.
+    """
+    per_date = series.groupBy("company", "date").agg(
+        F.max("avgRating").alias("avgRating"), F.min("close").alias("close")
+    )
+    w = Window.partitionBy("company").orderBy("date")
+    # The last date has no following close; its change is null and the
+    # standard deviation skips it, so one pass yields both statistics.
+    moves = per_date.select(
+        "company", "avgRating", pct_change("close", F.lead("close").over(w)).alias("close_change")
+    )
+    stats = moves.groupBy("company").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.stddev_samp("avgRating").alias("rating_stddev"),
+        F.stddev_samp("close_change").alias("close_change_stddev"),
+    )
+    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "company string")
+    out = F.broadcast(wanted).join(stats, "company", "left")
+    return out.select(
+        "company",
+        F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
+        "rating_stddev",
+        "close_change_stddev",
+    )
+
+
 def wide_by_company(series: DataFrame, names: Sequence[str], timeframe: str = "day") -> DataFrame:
     """One row per period with ``rating_<company>`` and ``close_<company>`` per company.
 

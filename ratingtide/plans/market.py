@@ -323,6 +323,42 @@ def rating_close_correlation(
     return ops.correlation_by_company(series, companies, spark)
 
 
+COMPANY_RATING_VOLATILITY_SQL = f"""
+WITH {_NAMES}, series AS ({MULTI_COMPANY_SERIES_SQL}),
+per_date AS (
+  SELECT company, date, max(avgRating) AS avgRating, min(close) AS close FROM series GROUP BY company, date),
+nexts AS (
+  SELECT company, date, avgRating, close,
+         lead(date) OVER (PARTITION BY company ORDER BY date) AS nd,
+         lead(close) OVER (PARTITION BY company ORDER BY date) AS nc
+  FROM per_date),
+changes AS (
+  SELECT company, CASE WHEN close = 0 THEN NULL ELSE (nc - close) * 100 / close END AS close_change
+  FROM nexts WHERE nd IS NOT NULL),
+r AS (SELECT company, count(*) AS n_days, stddev_samp(avgRating) AS rating_stddev FROM per_date GROUP BY company),
+c AS (SELECT company, stddev_samp(close_change) AS close_change_stddev FROM changes GROUP BY company)
+SELECT n.company, coalesce(r.n_days, 0) AS n_days, r.rating_stddev, c.close_change_stddev
+FROM names n LEFT JOIN r ON n.company = r.company LEFT JOIN c ON n.company = c.company
+"""
+
+
+def company_rating_volatility(
+    spark: SparkSession,
+    base_dir: str,
+    companies: Sequence[str] = DEFAULT_COMPANIES,
+    begin: int = DEFAULT_BEGIN,
+    end: int = DEFAULT_END,
+) -> DataFrame:
+    """How much each company's daily mean rating and share close move over the window.
+
+    ``company, n_days, rating_stddev, close_change_stddev``: the sample
+    standard deviations of the daily mean rating and of the day-to-day
+    percent change of the close, over the daily rating-beside-close series.
+    """
+    series = multi_company_series(spark, base_dir, companies, begin, end)
+    return ops.volatility_by_company(series, companies, spark)
+
+
 COMPANY_SCORECARD_SQL = f"""
 WITH {_NAMES}, {_PAIRS_MANY}, {_QUOTES_MANY},
 rv AS (SELECT company, count(*) AS reviews, avg(overall) AS avg_rating FROM pairs GROUP BY company),

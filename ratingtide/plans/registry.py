@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_scorecard": market.company_scorecard,
     "company_quote_coverage": market.company_quote_coverage,
     "company_monthly_ratings": market.company_monthly_ratings,
+    "company_rating_volatility": market.company_rating_volatility,
     # texts
     "word_count": text.word_count,
     "top_words": text.top_words,
