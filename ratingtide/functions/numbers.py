@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quote prices are fixed-point text; means are taken over exact scaled integers.
-_PRICE_SCALE = 1_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,18 +25,6 @@ def parse_volume(text: Column | str) -> Column:
     return cleaned.try_cast("decimal(38,18)").try_cast("bigint")
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Mean of fixed-point prices, summed as exact scaled integers.
-
-    A plain double sum depends on the order partitions arrive in; summing
-    whole micro-units makes the mean the same on every run and every cluster.
-    Null when there are no values.
-    """
-    c = _col(value)
-    total = F.sum(F.round(c * F.lit(_PRICE_SCALE)).cast("long"))
-    return F.try_divide(total.cast("double"), F.count(c) * F.lit(float(_PRICE_SCALE)))
-
-
 def pct_change(current: Column | str, following: Column | str) -> Column:
     """``(following - current) * 100 / current``; null for a zero or null base."""
     cur, nxt = _col(current), _col(following)

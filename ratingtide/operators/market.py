@@ -23,7 +23,7 @@ from ratingtide.functions.dates import (
     utc_date,
 )
 from ratingtide.functions.matching import names_company
-from ratingtide.functions.numbers import exact_mean, parse_decimal_text, parse_volume, pct_change
+from ratingtide.functions.numbers import parse_decimal_text, parse_volume, pct_change
 from ratingtide.operators.reviews import in_window, listings_per_asin, mean_rating, pair_totals
 from ratingtide.schemas import QUOTES
 
@@ -113,7 +113,7 @@ def close_by_period(quotes: DataFrame, timeframe: str, keys: Sequence[str] = ())
     """Mean non-null close per period (and per ``keys``): ``date, close``."""
     check_timeframe(timeframe)
     return quotes.groupBy(*keys, period_key("date", timeframe).alias("date")).agg(
-        exact_mean("close").alias("close")
+        F.avg("close").alias("close")
     )
 
 
@@ -251,7 +251,7 @@ def wide_by_company(series: DataFrame, names: Sequence[str], timeframe: str = "d
     pivoted = (
         series.groupBy(F.date_format("date", fmt).alias("date"))
         .pivot("company", names)
-        .agg(F.avg("avgRating").alias("rating"), exact_mean("close").alias("close"))
+        .agg(F.avg("avgRating").alias("rating"), F.avg("close").alias("close"))
     )
     cols = [F.col("date")]
     for n in names:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingtide.functions.numbers import exact_mean
 from ratingtide.operators import market as ops
 from ratingtide.operators.reviews import few, in_window, listings_per_asin, matching_products
 from ratingtide.plans.common import (
@@ -389,9 +388,12 @@ def company_scorecard(
     )
     products = listings.groupBy("company").agg(F.count_distinct("asin").alias("products"))
     quotes = _window_quotes(spark, base_dir, names, begin, end)
-    prices = quotes.groupBy("company").agg(
-        F.count_distinct("date").alias("trading_days"), exact_mean("close").alias("mean_close")
+    # The distinct-day count is its own aggregate: combined with the mean it
+    # would make Spark sum the closes in a different order.
+    days = quotes.select("company", "date").distinct().groupBy("company").agg(
+        F.count(F.lit(1)).alias("trading_days")
     )
+    prices = quotes.groupBy("company").agg(F.avg("close").alias("mean_close")).join(days, "company")
     wanted = spark.createDataFrame([(n,) for n in names], "company string")
     out = (
         F.broadcast(wanted)
