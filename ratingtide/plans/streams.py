@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ratingtide.operators.reviews import listings_per_asin, matching_products
+from ratingtide.operators.reviews import few, listings_per_asin, matching_products
 from ratingtide.plans.common import DEFAULT_COMPANY, RATING_FLOOR, table
 from ratingtide.schemas import FLAT_TWEETS, REVIEWS, TWEETS
 from ratingtide.session import new_run_dir
@@ -94,9 +96,16 @@ def streaming_company_daily_rating(
 ) -> DataFrame:
     """A company's daily review count and mean rating, updated in place as late reviews arrive."""
     run = _run_dir(spark, "company_daily_ratings", run_dir)
-    listings = listings_per_asin(matching_products(table(spark, base_dir, "products"), company, RATING_FLOOR))
+    matched = matching_products(table(spark, base_dir, "products"), company, RATING_FLOOR)
+    # A stream-static join re-reads its static side every micro-batch; the
+    # listings are kept for the run instead of rescanning the catalogue.
+    listings = listings_per_asin(matched).persist(StorageLevel.MEMORY_AND_DISK)
+    static = F.broadcast(listings) if few(matched) else listings
     stream = _arrivals(spark, base_dir, "reviews", REVIEWS)
-    return _upsert(spark, jobs.company_daily_ratings(stream, listings), run, ["date"], jobs.DAILY_RATINGS)
+    try:
+        return _upsert(spark, jobs.company_daily_ratings(stream, static), run, ["date"], jobs.DAILY_RATINGS)
+    finally:
+        listings.unpersist()
 
 
 TRENDING_HASHTAGS_HOURLY_STREAM_SQL = """
