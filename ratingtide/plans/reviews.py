@@ -337,8 +337,16 @@ def count_ratings_within_time_limit(
     if ops.few(matched):
         matched = F.broadcast(matched)
     pairs = reviews.join(matched, "asin").select(F.lit(1).cast("tinyint").alias("one"))
+
+    def count_batches(batches):
+        # Defined here so that it travels to the workers by value: they need
+        # pyarrow, not this package.
+        import pyarrow as pa
+
+        yield pa.RecordBatch.from_pydict({"n": [sum(b.num_rows for b in batches)]})
+
     # Each task counts its rows from Arrow batches and yields one number.
-    per_task = pairs.mapInArrow(_count_batches, "n bigint").rdd.map(lambda row: float(row.n))
+    per_task = pairs.mapInArrow(count_batches, "n bigint").rdd.map(lambda row: float(row.n))
     bounded = per_task.sumApprox(int(timeout_ms), float(confidence))
     return spark.createDataFrame(
         [(int(round(bounded)), float(bounded.low), float(bounded.high), float(bounded.confidence))],
@@ -346,12 +354,6 @@ def count_ratings_within_time_limit(
     )
 
 
-def _count_batches(batches):
-    import pyarrow as pa
-
-    yield pa.RecordBatch.from_pydict({"n": [sum(b.num_rows for b in batches)]})
-
-
 def distinct_reviewers_approx(
     spark: SparkSession,
     base_dir: str,
