@@ -1,0 +1 @@
+"""Column expressions: dates, tokens, company matching and number parsing."""

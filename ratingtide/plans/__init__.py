@@ -1,0 +1 @@
+"""The named jobs: (spark, data folder, parameters) to a DataFrame."""

@@ -1,0 +1 @@
+"""Readers for raw and typed inputs, and writers for results."""

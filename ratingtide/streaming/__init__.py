@@ -1,0 +1 @@
+"""Structured Streaming jobs and the upsert table they keep current."""
