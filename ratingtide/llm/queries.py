@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingtide.llm import fingerprints, language, passages, vectors
+from ratingtide.llm import fingerprints, language, passages, pieces, quality, secrets, toxicity, vectors
 from ratingtide.sources.tables import table_path
 
 
@@ -40,3 +40,42 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near copies it belongs to."""
     return fingerprints.near_duplicate_groups(table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document; the digest covers the base kinds."""
+    found = secrets.find_secrets(table(spark, base_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["rank"] < len(secrets.BASE_RULES))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secrets.BASE_RULES
+    ]
+    digest = F.sha2(secrets.joined_spans(base).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secrets.joined_spans(F.col("secrets")).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tokens of every document, and whether decoding them gives its text again."""
+    vocabulary = pieces.load_vocabulary()
+    coded = pieces.encode(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    back = pieces.decode(coded, vocabulary)
+    intact = F.col("decoded").eqNullSafe(F.col("text")).alias("intact")
+    return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", intact)
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    grammar = toxicity.train(docs, table(spark, base_dir, "labels").filter(fold(5) != 0))
+    found = toxicity.score(docs, grammar, keep=["doc_id"])
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted, "matched_clauses")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels of two thirds."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    field = quality.train(docs, table(spark, base_dir, "labels").filter(fold(3) != 1))
+    found = quality.score(docs, field, keep=["doc_id"])
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", predicted, "bad_share")
