@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingtide.llm import fingerprints, language, passages, pieces, quality, secrets, toxicity, vectors
+from ratingtide.llm import fingerprints, language, passages, personal, pieces, quality, secrets, toxicity, vectors
 from ratingtide.sources.tables import table_path
 
 
@@ -79,3 +79,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     found = quality.score(docs, field, keep=["doc_id"])
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", predicted, "bad_share")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; counts and digest cover what patterns find."""
+    found = personal.find_personal_data(table(spark, base_dir, "documents").select("doc_id", "text"), keep=["doc_id"])
+    base = F.filter("personal", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    digest = F.sha2(secrets.joined_spans(base).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secrets.joined_spans(F.col("personal")).alias("spans"))

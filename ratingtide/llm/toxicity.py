@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingtide.llm.blocks import WORD_BYTES, flat_bytes, runs, span_hashes, text_blocks
+from ratingtide.session import stored
 
 # Labelled documents learned from, at most about this many; more add little to word counts.
-TRAINING_DOCUMENTS = 40_000
+TRAINING_DOCUMENTS = 20_000
 STEM_BYTES = (5, 6, 7)
-# A stem counts as an insult from this many toxic documents on, if it is that much more frequent there.
-LEAST_DOCUMENTS = 3
+# A stem counts as an insult if it is so many times as frequent in toxic documents as in others, and if chance hardly
+# explains that: the least likelihood ratio statistic.
 LEAST_RATIO = 8.0
+LEAST_EVIDENCE = 25.0
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 WORDS = {
     THREAT: "kill hurt beat destroy punch shoot stab töten umbringen schlagen matar golpear tuer frapper",
@@ -170,43 +172,76 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.join(drawn, "doc_id").select(F.col("text").cast("string"), "label")
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Grammar:
-    """Learn insults and the final score from documents with ``labels.toxic``.
+def _stem_counts(known: np.ndarray | None = None):
+    """Counts texts by stem; with ``known`` stems, lists their surroundings instead."""
+    names = ["stem", "toxic", "other"] if known is None else ["stem", "place", "toxic"]
 
-    Tasks count in how many toxic and other documents each stem occurs; only
-    stems frequent in toxic ones reach the driver. Without labels of both
-    kinds every score is the share of toxic labels, or a half without any.
-    """
-    sample = labelled_sample(docs, labels, "toxic", most)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             data, begins, ends, bounds = _words(block.column("text"))
             row = np.searchsorted(bounds, begins, "right") - 1
-            label = block.column("label").to_numpy()
+            toxic = (block.column("label").to_numpy() == 1)[row]
+            whole = np.concatenate((np.zeros(1, np.uint64), span_hashes(data, begins, ends), np.zeros(1, np.uint64)))
+            around = whole[:-2] * np.uint64(3) + whole[2:]
             for h in _stems(data, begins, ends):
-                pairs = np.unique(np.column_stack((h, row.astype(np.uint64)))[h > 0], axis=0)
-                stems, at = np.unique(pairs[:, 0], return_inverse=True)
-                toxic = np.bincount(at, label[pairs[:, 1].astype(np.int64)] == 1, len(stems)).astype(np.int64)
-                every = np.bincount(at, minlength=len(stems))
-                yield pa.RecordBatch.from_arrays([pa.array(stems.view(np.int64)), pa.array(toxic), pa.array(every - toxic)], ["stem", "toxic", "other"])
-
-    sizes = {r["label"] == 1: r["count"] for r in sample.groupBy("label").count().collect()}
-    toxic, other = sizes.get(True, 0), sizes.get(False, 0)
+                if known is None:
+                    usable, place = h > 0, row.astype(np.uint64)
+                else:
+                    usable, place = _lookup(known, np.ones(len(known)), h) > 0, around
+                pairs, at = np.unique(np.column_stack((h, place))[usable], axis=0, return_index=True)
+                columns = pairs[:, 0].copy().view(np.int64), pairs[:, 1].copy().view(np.int64), toxic[usable][at]
+                if known is None:
+                    stems, at = np.unique(columns[0], return_inverse=True)
+                    n = np.bincount(at, columns[2], len(stems)).astype(np.int64)
+                    columns = stems, n, np.bincount(at, minlength=len(stems)) - n
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
+
+    return per_batch
+
+
+def _telling(counted: DataFrame, toxic: int, other: int) -> pa.Table:
+    """Stems whose counts ``toxic`` and ``other`` set toxic documents apart, in order."""
+    share = toxic / (toxic + other)
+    ratio = (F.col("toxic") / toxic) / ((F.col("other") + 0.5) / other)
+    evidence = 2 * F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("other")) * share))
+    return counted.filter((F.col("toxic") > 0) & (ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE)).toArrow()
+
+
+def learned_stems(sample: DataFrame, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stems of insults and their weights, from ``toxic`` and ``other`` labelled texts.
+
+    Copies of one toxic text would make all of its words look telling. Stems
+    frequent in toxic texts are therefore judged again by the number of
+    different surroundings, the words before and after, in which they occur.
+    """
+    sums = [F.sum("toxic").alias("toxic"), F.sum("other").alias("other")]
+    counted = sample.mapInArrow(_stem_counts(), "stem long, toxic long, other long").groupBy("stem").agg(*sums)
+    known = np.sort(_telling(counted, toxic, other)["stem"].to_numpy().view(np.uint64))
+    places = sample.mapInArrow(_stem_counts(known), "stem long, place long, toxic boolean").distinct()
+    each = [F.count_if(F.col("toxic")).alias("toxic"), F.count_if(~F.col("toxic")).alias("other")]
+    found = _telling(places.groupBy("stem").agg(*each), toxic, other)
+    stems, seen = found["stem"].to_numpy().view(np.uint64), found["toxic"].to_numpy()
+    order = np.argsort(stems)
+    return stems[order], (seen / (seen + 5))[order]
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Grammar:
+    """Learn insults and the final score from documents with ``labels.toxic``.
+
+    Tasks count stems; only those that tell toxic texts apart reach the
+    driver, and three numbers for each text of the bounded sample. Without
+    labels every score is a half; with labels of one kind no word is learned.
+    """
+    sample = stored(labelled_sample(docs, labels, "toxic", most), "toxicity")
+    sizes = {r["label"]: r["count"] for r in sample.groupBy((F.col("label") == 1).alias("label")).count().collect()}
     closed, closed_class = _closed_words()
     grammar = Grammar(np.zeros(0, np.uint64), np.zeros(0), closed, closed_class, np.zeros(4))
-    if toxic and other:
-        ratio = (F.col("toxic") / toxic) / ((F.col("other") + 0.5) / other)
-        counted = sample.mapInArrow(count, "stem long, toxic long, other long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        found = counted.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO)).withColumn("ratio", ratio).toArrow()
-        stems = found["stem"].to_numpy().view(np.uint64)
-        order = np.argsort(stems)
-        # Rarer stems are less sure: their weight is drawn towards nothing.
-        seen = found["toxic"].to_numpy()
-        grammar.stems, grammar.stem_weights = stems[order], (seen / (seen + 5))[order]
+    if len(sizes) == 2:
+        grammar.stems, grammar.stem_weights = learned_stems(sample, sizes[True], sizes[False])
     scored = sample.mapInArrow(_scores_and_labels(grammar), "total double, most double, number double, label int").toArrow()
-    x = _features(np.column_stack([scored[c].to_numpy() for c in ("total", "most", "number")]))
-    grammar.line = logistic(x, (scored["label"].to_numpy() == 1).astype(float)) if len(x) else grammar.line
+    if scored.num_rows:
+        x = _features(np.column_stack([scored[c].to_numpy() for c in ("total", "most", "number")]))
+        grammar.line = logistic(x, (scored["label"].to_numpy() == 1).astype(float))
     return grammar
 
 
