@@ -49,6 +49,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of every line that is not empty, its length, and the number of the first line of each text."""
     data, bounds = flat_bytes(texts)
     begins, ends = runs(_LINE[data], bounds)
+    if not len(begins):
+        return np.zeros((0, FEATURES)), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     length = ends - begins
     shares = []
     for kind in _KINDS:

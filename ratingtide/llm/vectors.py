@@ -87,7 +87,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     with the query's own id is no candidate. A repeated query counts once (of
     different vectors under one id, the smallest), repeated candidates each
     count. Rows without id, and vectors that are null or hold a null or
-    non-finite component, take no part.
+    non-finite component, take no part. Scores must fit a long.
 
     Rows are dealt into shards and queries into groups of bounded size; each
     shard meets each group in a task of its own.
