@@ -92,3 +92,33 @@ def price_quantiles(
         lambda q, i: F.struct(q.alias("q"), F.get(F.col("p"), i).alias("price")),
     )
     return found.select(F.explode(pairs).alias("r")).select("r.q", "r.price")
+
+
+def category_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every node of the category tree: ``path, products, reviews, avg_rating``.
+
+    A node is any leading part of a category path, its names joined by
+    `` > ``; a path ends before its first null name. Reviews are summed per
+    product first, so a best-seller is one row in the join.
+    """
+    whole = F.explode("categories").alias("names")
+    known = F.aggregate(
+        "names",
+        F.struct(F.lit(True).alias("open"), F.array().cast("array<string>").alias("names")),
+        lambda s, x: F.struct(
+            (s["open"] & x.isNotNull()).alias("open"),
+            F.when(s["open"] & x.isNotNull(), F.concat(s["names"], F.array(x))).otherwise(s["names"]).alias("names"),
+        ),
+        lambda s: s["names"],
+    )
+    parts = products.select("asin", whole).select("asin", known.alias("names")).filter(F.size("names") > 0)
+    leading = F.transform(F.sequence(F.lit(1), F.size("names")), lambda n: F.array_join(F.slice("names", 1, n), " > "))
+    nodes = parts.select("asin", F.explode(leading).alias("path")).distinct()
+    rated = reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("overall").alias("total"), F.count("overall").alias("rated")
+    )
+    return nodes.join(rated, "asin", "left").groupBy("path").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"),
+    )

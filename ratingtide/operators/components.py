@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingtide.session import stored
+from ratingtide.session import Rounds
 
 
 def _smallest(links: DataFrame) -> DataFrame:
@@ -38,11 +38,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
     link to another node are not returned. The loop ends only when neither
     step changes a link, so labels are always final.
     """
-    links = stored(
+    rounds = Rounds(edges.sparkSession, "components")
+    links = rounds.store(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small"))
-        .distinct(),
-        "components",
+        .distinct()
     )
     while True:
         least = F.coalesce("least", "small")
@@ -51,7 +51,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
                 "big", least.alias("small"), (least != F.col("small")).alias("moved")
             )
         )
-        large = stored(large, "components")
+        large = rounds.store(large)
         joined = large.join(_smallest(large), F.col("big") == F.col("node"))
         others = F.col("small") != F.col("least")
         small = _settled(
@@ -67,7 +67,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
                 ).alias("link")
             ).select("link.*")
         )
-        small = stored(small, "components")
+        small = rounds.store(small)
         links = small.select("big", "small")
         if not small.agg(F.max("moved")).first()[0]:
             return links.select(F.col("big").alias("id"), F.col("small").alias("component"))

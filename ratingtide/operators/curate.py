@@ -25,7 +25,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(_TABLE).parquet(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -54,9 +56,9 @@ def new_rows(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the batch's rows that the curated table at ``path`` does not hold yet.
 
-    Rows are range-partitioned by month and review time before the write,
-    so each task writes a contiguous span of months (few files per folder)
-    while a busy month is still split across tasks.
+    Rows are range-partitioned by month, review time, product and reviewer
+    before the write, so each task writes a contiguous span of months (few
+    files per folder) while a busy month or day is still split across tasks.
     """
     existing = None
     if _exists(spark, path):
@@ -65,5 +67,5 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
         months = [r[0] for r in batch.select(
             F.date_format(epoch_to_date("unixReviewTime"), "yyyy-MM")).distinct().collect()]
         existing = spark.read.schema(_TABLE).parquet(path).filter(F.col(_MONTH).isin(months))
-    fresh = new_rows(batch, existing).repartitionByRange(_MONTH, "unixReviewTime")
+    fresh = new_rows(batch, existing).repartitionByRange(_MONTH, "unixReviewTime", "asin", "reviewerID")
     fresh.write.mode("append").partitionBy(_MONTH).parquet(path)

@@ -1,14 +1,10 @@
 """Co-purchase graph operators: PageRank and connected components.
 
-Both are iterative DataFrame jobs. Each round is a join of the edge list to
-the current node values plus an aggregation by node; aggregations combine
-inside each task first, so a product linked from a large share of all lists
-becomes one partial sum per task. The edge list is hash-partitioned by its
-source once and kept persisted, so rounds shuffle node values only, never
-the edges again (lost blocks are recomputed from the short edge lineage).
-Every round's node table is checkpointed to the shared checkpoint folder,
-which keeps the plan short and lets a round survive the loss of an executor
-without recomputing earlier rounds.
+Both are iterative DataFrame jobs. Each round is a join of the links to the
+current node values plus an aggregation by node; aggregations combine inside
+each task first, so a product linked from a large share of all lists becomes one
+partial sum per task. Every round's table is written to the shared work folder,
+which keeps plans short and lets a round survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -18,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from ratingtide.operators.catalog import also_bought_rows
+from ratingtide.operators.components import component_labels
+from ratingtide.session import Rounds
+
+
 def _by_source(links: DataFrame) -> DataFrame:
     """Links hash-partitioned by ``src`` and persisted, for joins in every round."""
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
-from ratingtide.operators.catalog import also_bought_rows
-
 
 def co_purchase_nodes(products: DataFrame) -> DataFrame:
     """Every distinct asin of a product row or of an ``also_bought`` element: ``id``."""
@@ -39,131 +38,57 @@ def co_purchase_edges(products: DataFrame) -> DataFrame:
     return rows.filter(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float | None = None,
-    max_iter: int = 400,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """PageRank of every node: ``id, rank``; ranks sum to 1.
 
     ``rank(q) = (1 - d)/N + d * (sum of rank(p)/outdeg(p) over links p->q
     + D/N)``, where ``D`` is the rank held by nodes without out-links. Power
-    iteration stops when the total absolute change of a round falls below
-    ``tol`` (default ``1e-9 / N``, so every node's rank is settled to about
-    nine digits). A round is one checkpointed node table plus one aggregate
-    that yields both the change and the next round's dangling rank; links
-    carry ``1/outdeg`` of their source, so a round is one join and one sum.
+    iteration ends when no node's rank changes by more than ``tol`` of itself.
+    Each round shrinks changes by the damping, so the number of rounds depends
+    on ``tol`` and not on the size of the graph.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
-    if tol is None:
-        tol = max(1e-9 / n, 1e-15)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     links = _by_source(
         edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
     )
-    state = (
-        nodes.join(outdeg.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("outdeg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint(eager=True)
+    rounds = Rounds(nodes.sparkSession, "pagerank")
+    state = rounds.store(
+        nodes.join(outdeg.withColumnRenamed("src", "id"), "id", "left").select(
+            "id", F.col("outdeg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("change")
+        )
     )
-    dangling = state.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
-    for _ in range(int(max_iter)):
+    held = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
+    dangling, change = state.agg(held).first()[0], 1.0
+    while change > tol:
         sources = state.filter(~F.col("dangling")).select(F.col("id").alias("src"), "rank")
         inflow = (
             links.join(sources, "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        spread = base + damping * dangling / n
-        nxt = state.join(inflow, "id", "left").select(
-            "id",
-            "dangling",
-            (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
+        spread = (1.0 - damping) / n + damping * dangling / n
+        rank = F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+        state = rounds.store(
+            state.join(inflow, "id", "left").select(
+                "id", "dangling", rank.alias("rank"), (F.abs(rank - F.col("rank")) / rank).alias("change")
+            )
         )
-        nxt = nxt.checkpoint(eager=True)
-        change, dangling = nxt.agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        state = nxt.select("id", "dangling", "rank")
-        if change is None or change < tol:
-            break
+        dangling, change = state.agg(held, F.max("change")).first()
     links.unpersist()
     return state.select("id", "rank")
 
 
-# Links handled by one task for one node in a round: a node with more links
-# (a product named in a large share of all lists) is split into several
-# salted keys, each holding at most this many.
-LINKS_PER_SALT = 50_000
-
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_iter: int = 200, links_per_salt: int = LINKS_PER_SALT
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph: ``id, component, size``.
 
-    ``component`` is the smallest id (code point order) in the component.
-    Each round moves every node's label to the smallest label among itself
-    and its neighbours, then jumps it to its label's own label, which halves
-    long chains; rounds stop when no label changes.
-
-    Links are keyed by ``(src, salt)``: a node with many links gets several
-    salts (one per ``links_per_salt`` links, a link's salt fixed by a hash of
-    its other end), and its label is repeated once per salt. A hub linked to
-    a third of the graph is therefore spread over many tasks.
+    ``component`` is the smallest id (code point order) in the component. Most
+    nodes may share one component: its size is dealt out anew before the join,
+    so that adaptive execution can split that component's rows.
     """
-    both_ways = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both_ways = both_ways.distinct()
-    degree = both_ways.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    salts = degree.select(
-        F.col("src").alias("id"), F.ceil(F.col("deg") / F.lit(int(links_per_salt))).cast("int").alias("salts")
-    )
-    salted = both_ways.join(degree, "src").select(
-        "src",
-        "dst",
-        F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / F.lit(int(links_per_salt)))).cast("int").alias("salt"),
-    )
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = (
-        nodes.join(salts, "id", "left")
-        .select("id", F.col("id").alias("label"), F.coalesce("salts", F.lit(1)).alias("salts"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(int(max_iter)):
-        spread = labels.select(
-            F.col("id").alias("src"), "label", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-        )
-        seen = (
-            links.join(spread, ["src", "salt"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("nb"))
-        )
-        moved = labels.join(seen, "id", "left").select(
-            "id",
-            "salts",
-            F.least("label", F.coalesce("nb", "label")).alias("label"),
-            F.col("label").alias("old"),
-        )
-        jumped = moved.alias("a").join(
-            moved.select(F.col("id").alias("lid"), F.col("label").alias("ll")).alias("b"),
-            F.col("a.label") == F.col("b.lid"),
-            "left",
-        )
-        nxt = jumped.select(
-            "id", "salts", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
-        ).checkpoint(eager=True)
-        changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("id", "label", "salts")
-        if changed == 0:
-            break
-    links.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    labels = nodes.join(component_labels(edges), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).repartition(parts)
+    return labels.join(sizes, "component").select("id", "component", "size")

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest number of rows a side may have to be broadcast on a size check (a
-# company's matching products, tens of bytes per row: tens of megabytes).
+# Largest side that may be broadcast on a size check.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def has_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large ``df`` is.
+    A value counts as 16 bytes, a text as its length besides. Each task
+    counts its own rows; only the counts are shuffled.
     """
-    return df.limit(int(max_rows) + 1).count() <= max_rows
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    size = sum(texts, F.lit(16 * len(df.columns)))
+    rows, used = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size.cast("long")), F.lit(0))).first()
+    return rows <= max_rows and used <= max_bytes

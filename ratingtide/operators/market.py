@@ -269,7 +269,7 @@ def correlation_by_company(series: DataFrame, names: Sequence[str], spark: Spark
     usable = series.filter(F.col("avgRating").isNotNull() & F.col("close").isNotNull())
     stats = usable.groupBy("company").agg(
         F.count(F.lit(1)).alias("n_days"),
-        F.corr("avgRating", "close").alias("r"),
+        F.covar_pop("avgRating", "close").alias("both"),
         F.var_pop("avgRating").alias("va"),
         F.var_pop("close").alias("vc"),
     )
@@ -279,7 +279,7 @@ def correlation_by_company(series: DataFrame, names: Sequence[str], spark: Spark
     return out.select(
         "company",
         F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint").alias("n_days"),
-        F.when(ok, F.col("r")).alias("correlation"),
+        F.when(ok, F.try_divide(F.col("both"), F.sqrt(F.col("va") * F.col("vc")))).alias("correlation"),
     )
 
 

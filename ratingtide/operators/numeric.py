@@ -27,8 +27,8 @@ def batch_stats(batches: DataFrame) -> DataFrame:
     Computed row by row with array functions (no shuffle). ``total`` is an
     exact 38-digit sum.
     """
-    present = F.filter("values", lambda v: v.isNotNull())
-    n = F.coalesce(F.size(present), F.lit(0)).cast("bigint")
+    present = F.filter(F.coalesce("values", F.array().cast("array<bigint>")), lambda v: v.isNotNull())
+    n = F.size(present).cast("bigint")
     total = F.aggregate(
         present,
         F.lit(0).cast("decimal(38,0)"),
@@ -37,7 +37,7 @@ def batch_stats(batches: DataFrame) -> DataFrame:
     return batches.select(
         "batch_id",
         n.alias("n"),
-        F.coalesce(F.size(F.array_distinct(present)), F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.size(F.array_distinct(present)).cast("bigint").alias("distinct_values"),
         F.when(n > 0, F.array_min(present)).alias("min_value"),
         F.when(n > 0, F.array_max(present)).alias("max_value"),
         F.when(n > 0, total).alias("total"),

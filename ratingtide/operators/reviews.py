@@ -247,35 +247,20 @@ def first_rows(df: DataFrame, n: int = 10) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(int(n))
 
 
-def _uniform(seed: int, *identity: Column) -> Column:
-    """A pseudo-random number in [0, 1) fixed by a seed and a row identity."""
-    h = F.xxhash64(F.lit(int(seed)), *identity)
-    return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-
-
-def sample_pairs(
-    reviews_with_position: DataFrame,
-    products_with_position: DataFrame,
-    fraction: float,
-    seed: int = 0,
-) -> DataFrame:
+def sample_pairs(reviews: DataFrame, products: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Each pair kept independently with probability ``fraction``.
 
-    Inputs carry ``file_path`` and ``row_index`` (their stable identity). A
-    pair is kept when a hash of the seed and both identities falls under the
-    fraction, so the same seed and input give the same rows however the work
-    is split, and repeated rows are still drawn independently.
+    Equal pairs are counted and numbered, and a pair is kept when a hash of the
+    seed, its content and its number falls under the fraction. The sample thus
+    depends on the seed and the rows alone, not on files or tasks, and repeated
+    rows are still drawn independently.
     """
     if not 0.0 <= float(fraction) <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    r = reviews_with_position.select(
-        *REVIEW_COLUMNS, F.col("file_path").alias("r_file"), F.col("row_index").alias("r_row")
-    )
-    p = products_with_position.select(
-        *PRODUCT_COLUMNS, F.col("file_path").alias("p_file"), F.col("row_index").alias("p_row")
-    )
-    if has_at_most(p):
-        p = F.broadcast(p)
-    pairs = r.join(p, "asin")
-    u = _uniform(seed, F.col("r_file"), F.col("r_row"), F.col("p_file"), F.col("p_row"))
-    return pairs.filter(u < F.lit(float(fraction))).select(*REVIEW_COLUMNS, "title", "price")
+    listed = products.select(*PRODUCT_COLUMNS)
+    pairs = reviews.select(*REVIEW_COLUMNS).join(F.broadcast(listed) if has_at_most(listed) else listed, "asin")
+    columns = [*REVIEW_COLUMNS, "title", "price"]
+    copies = pairs.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    h = F.xxhash64(F.lit(int(seed)), *columns, "copy").bitwiseAND(F.lit((1 << 53) - 1))
+    return numbered.filter(h.cast("double") / F.lit(float(1 << 53)) < F.lit(float(fraction))).select(*columns)

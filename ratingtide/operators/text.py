@@ -8,7 +8,7 @@ share of the text never sits whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingtide.functions.text import letter_words, tokens
@@ -54,8 +54,8 @@ def common_words(corpus: DataFrame) -> DataFrame:
     """
     n_docs = corpus.select(F.count_distinct("doc_id")).scalar()
     words = corpus.select("doc_id", F.explode(letter_words("text")).alias("word"))
-    # One distinct aggregation: (word, doc) pairs are deduplicated inside each
-    # task and shuffled once, by word.
+    # (word, doc) pairs are deduplicated inside each task and shuffled twice:
+    # by pair to drop the copies of other tasks, then by word to count.
     per_word = words.groupBy("word").agg(F.count_distinct("doc_id").alias("docs"))
     return per_word.filter(F.col("docs") == n_docs).select("word")
 
@@ -74,3 +74,29 @@ def vocabulary_stats(corpus: DataFrame) -> DataFrame:
         F.coalesce("tokens", zero).alias("tokens"),
         F.coalesce("distinct_words", zero).alias("distinct_words"),
     )
+
+
+def keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """Words frequent in a document and rare in others: ``doc_id, position, word, score``.
+
+    ``score`` is the word's occurrences times the log of all documents over
+    those with the word, to nine decimals; ties go to the smaller word. Words
+    of every document score nothing and are left out.
+    """
+    documents = corpus.select(F.count_distinct("doc_id")).scalar()
+    counts = (
+        corpus.select("doc_id", F.explode(letter_words("text")).alias("word"))
+        .groupBy("doc_id", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") < documents)
+    score = F.round(F.col("n") * F.log(documents / F.col("docs")), 9)
+    order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(spread, "word")
+        .select("doc_id", "word", score.alias("score"))
+        .filter(F.col("score") > 0)
+        .withColumn("position", F.row_number().over(order))
+        .filter(F.col("position") <= int(k))
+        .select("doc_id", "position", "word", "score")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingtide.operators import catalog as ops
@@ -83,6 +83,36 @@ def co_purchase_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranks.select(F.col("id").alias("asin"), "rank")
 
 
+def co_purchase_pagerank_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` highest-ranked products with their catalogue title: ``position, asin, title, rank``.
+
+    Ranks equal to six significant digits are ties and go by asin. A product
+    outside the catalogue has no title; of several titles the smallest counts.
+    """
+    ranks = co_purchase_pagerank(spark, base_dir)
+    digits = F.pow(F.lit(10.0), F.lit(5) - F.floor(F.log10("rank")))
+    order = [F.desc(F.round(F.col("rank") * digits) / digits), F.col("asin")]
+    # Only the k rows that are left are numbered in one task.
+    top = ranks.orderBy(*order).limit(int(k)).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    titles = _products(spark, base_dir).groupBy("asin").agg(F.min("title").alias("title"))
+    return top.join(titles, "asin", "left").select("position", "asin", "title", "rank")
+
+
+CATEGORY_RATINGS_SQL = """
+WITH paths AS (SELECT DISTINCT asin, unnest(categories) AS p FROM products),
+whole AS (SELECT asin, p[1:coalesce(list_position(list_transform(p, x -> x IS NULL), true) - 1, len(p))] AS p FROM paths),
+nodes AS (SELECT DISTINCT asin, array_to_string(p[1:n], ' > ') AS path FROM (SELECT asin, p, unnest(range(1, len(p) + 1)) AS n FROM whole)),
+r AS (SELECT asin, count(*) AS reviews, sum(overall) AS total, count(overall) AS rated FROM reviews GROUP BY asin)
+SELECT path, count(*) AS products, CAST(coalesce(sum(reviews), 0) AS BIGINT) AS reviews, sum(total) / sum(rated) AS avg_rating
+FROM nodes LEFT JOIN r ON nodes.asin = r.asin GROUP BY path
+"""
+
+
+def category_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products, reviews and mean rating at every level of the category tree."""
+    return ops.category_ratings(_products(spark, base_dir), table(spark, base_dir, "reviews"))
+
+
 def co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of products connected by co-purchase links, named by their smallest asin."""
     products = _products(spark, base_dir)

@@ -4,7 +4,9 @@
         --timeframe day --begin 1356998400 --end 1388534400 --output /path/to/out
 
 Only the options a job takes are passed to it. The result is written in the
-form its readers expect (see ``WRITERS``); other jobs write JSON lines.
+form its readers expect (see ``WRITERS``); other jobs write JSON lines. Load
+jobs write their table to ``--output`` themselves, and read raw files with
+``--source`` and ``--format``. Streaming jobs resume from their ``--run-dir``.
 Run it with ``spark-submit`` on a cluster; the session's own settings apply.
 """
 
@@ -24,8 +26,10 @@ from ratingtide.sources import sinks
 
 def _daily_series(df: DataFrame, out: str) -> None:
     """The rating-versus-close series as text lines and as CSV with a header."""
+    df = df.persist()
     sinks.write_text_lines(df, f"{out}/lines")
     sinks.write_csv(df, f"{out}/csv", header=True)
+    df.unpersist()
 
 
 WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
@@ -41,6 +45,9 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     p.add_argument("--output", help="folder to write the result to")
+    p.add_argument("--source", help="raw input of a load job, if not its table in --data")
+    p.add_argument("--format", dest="fmt", help="format of --source: parquet, json, csv, pairs or texts")
+    p.add_argument("--run-dir", help="folder in which a streaming job keeps its progress and result")
     p.add_argument("--company")
     p.add_argument("--companies", help="comma-separated company names")
     p.add_argument("--timeframe", help="day, week, month, year_month or 10days")
@@ -73,8 +80,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parse(sys.argv[1:] if argv is None else argv)
     spark = configure(SparkSession.builder.appName(f"ratingtide-{args.job}").getOrCreate())
     job = JOBS[args.job]
-    result = job(spark, args.data, **job_arguments(job, args))
-    if args.output:
+    given = job_arguments(job, args)
+    result = job(spark, args.data, **given)
+    if args.output and "output" not in given:
         WRITERS.get(args.job, sinks.write_json_lines)(result, args.output)
     if args.show or not args.output:
         result.show(20, truncate=False)

@@ -1,8 +1,9 @@
 """Load jobs: read raw inputs with declared schemas and store them once as typed tables.
 
 Later jobs read the typed tables instead of re-parsing raw text. Each load
-takes the source location, its format and an output folder; without an
-output folder it writes to a fresh folder under the shared work folder.
+takes the source location, by default the table in the data folder, its format
+and an output folder; without an output folder it writes to a fresh folder
+under the shared work folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ratingtide.functions.dates import epoch_to_date
 from ratingtide.operators import curate
 from ratingtide.operators.market import load_quotes as parse_company_quotes
-from ratingtide.schemas import BOOK_PAGES, NUMBER_BATCHES, PRODUCTS, QUOTES, REVIEWS
+from ratingtide.schemas import NUMBER_BATCHES, PRODUCTS, QUOTES, REVIEWS, TABLES
 from ratingtide.session import new_run_dir
 from ratingtide.sources import raw
 from ratingtide.sources.sinks import write_table
@@ -24,28 +25,41 @@ def _out(spark: SparkSession, job: str, output: str | None) -> str:
     return output or new_run_dir(spark, job)
 
 
-def read_products(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    if fmt == "json":
-        return raw.read_json_lines(spark, source, PRODUCTS)
-    return spark.read.schema(PRODUCTS).parquet(source)
+# What each load reads besides Parquet, by format name.
+RAW_FORMATS = {
+    "products": {"json": lambda spark, path: raw.read_json_lines(spark, path, PRODUCTS)},
+    "reviews": {"json": lambda spark, path: raw.read_json_lines(spark, path, REVIEWS)},
+    "quotes": {"csv": raw.read_quote_csv},
+    "book_pages": {
+        "pairs": lambda spark, path: raw.read_page_pairs(spark, path).withColumnRenamed("doc_id", "title"),
+        "texts": lambda spark, path: raw.read_whole_texts(spark, path).withColumnRenamed("doc_id", "title"),
+    },
+    "number_batches": {"pairs": raw.read_number_pairs},
+}
 
 
-def read_reviews(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    if fmt == "json":
-        return raw.read_json_lines(spark, source, REVIEWS)
-    return spark.read.schema(REVIEWS).parquet(source)
+def read_source(spark: SparkSession, base_dir: str, name: str, source: str | None, fmt: str) -> DataFrame:
+    """The rows of one input from ``source`` in one of its formats: ``parquet`` or one of ``RAW_FORMATS``."""
+    path = source or table_path(base_dir, name)
+    if fmt == "parquet":
+        return spark.read.schema(TABLES[name]).parquet(path)
+    if fmt not in RAW_FORMATS[name]:
+        raise ValueError(f"{name} come as parquet, {', '.join(RAW_FORMATS[name])}, not {fmt!r}")
+    return RAW_FORMATS[name][fmt](spark, path)
 
 
 LOAD_PRODUCTS_SQL = "SELECT asin, title, price, imUrl, related, salesRank, categories FROM products"
 
 
-def load_products(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def load_products(
+    spark: SparkSession, base_dir: str, output: str | None = None, source: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Store the catalogue as a typed product table, every row and value as given.
 
     Rows are clustered by asin, so a lookup by asin reads few files.
     """
     out = _out(spark, "products", output)
-    write_table(read_products(spark, table_path(base_dir, "products")).repartitionByRange("asin"), out)
+    write_table(read_source(spark, base_dir, "products", source, fmt).repartitionByRange("asin"), out)
     return spark.read.schema(PRODUCTS).parquet(out)
 
 
@@ -56,16 +70,21 @@ FROM reviews
 """
 
 
-def load_reviews(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def load_reviews(
+    spark: SparkSession, base_dir: str, output: str | None = None, source: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Store the reviews as a typed table with their UTC review ``date``.
 
     Rows are range-partitioned by review time, so each file covers a span of
     time and a time-window filter skips the files (and row groups) outside
-    it by their min/max statistics.
+    it by their min/max statistics. All reviews of a day share one time:
+    product and reviewer split a busy day.
     """
     out = _out(spark, "reviews", output)
-    reviews = read_reviews(spark, table_path(base_dir, "reviews"))
-    typed = reviews.withColumn("date", epoch_to_date("unixReviewTime")).repartitionByRange("unixReviewTime")
+    reviews = read_source(spark, base_dir, "reviews", source, fmt)
+    typed = reviews.withColumn("date", epoch_to_date("unixReviewTime")).repartitionByRange(
+        "unixReviewTime", "asin", "reviewerID"
+    )
     write_table(typed, out)
     return spark.read.parquet(out).select(*REVIEWS.names, "date")
 
@@ -81,33 +100,30 @@ WHERE date IS NOT NULL
 """
 
 
-def load_quotes(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def load_quotes(
+    spark: SparkSession, base_dir: str, output: str | None = None, source: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Parse every company's quote lines into typed quotes, one folder per company.
 
     Lines whose date does not parse (intraday lines) and lines of files that
     no company names are dropped.
     """
     out = _out(spark, "quotes", output)
-    quotes = parse_company_quotes(read_table(spark, base_dir, "quotes"), read_table(spark, base_dir, "companies"))
+    quotes = parse_company_quotes(read_source(spark, base_dir, "quotes", source, fmt), read_table(spark, base_dir, "companies"))
     # Each task writes a contiguous run of companies and dates: few files per folder.
     write_table(quotes.repartitionByRange("company", "date"), out, partition_by=["company"])
     return spark.read.schema(QUOTES).parquet(out).select(*QUOTES.names)
 
 
-def load_quote_files(spark: SparkSession, path: str, companies: DataFrame, output: str) -> DataFrame:
-    """The same load for raw quote CSV files (one file per company) at ``path``."""
-    quotes = parse_company_quotes(raw.read_quote_csv(spark, path), companies)
-    write_table(quotes.repartitionByRange("company", "date"), output, partition_by=["company"])
-    return spark.read.schema(QUOTES).parquet(output).select(*QUOTES.names)
-
-
 LOAD_BOOK_PAGES_SQL = "SELECT title AS doc_id, text FROM book_pages"
 
 
-def load_book_pages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def load_book_pages(
+    spark: SparkSession, base_dir: str, output: str | None = None, source: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Store the book pages as the corpus ``doc_id, text``, exactly as given."""
     out = _out(spark, "book_pages", output)
-    pages = spark.read.schema(BOOK_PAGES).parquet(table_path(base_dir, "book_pages"))
+    pages = read_source(spark, base_dir, "book_pages", source, fmt)
     write_table(pages.select(F.col("title").alias("doc_id"), "text"), out)
     return spark.read.parquet(out).select("doc_id", "text")
 
@@ -115,10 +131,12 @@ def load_book_pages(spark: SparkSession, base_dir: str, output: str | None = Non
 LOAD_NUMBER_BATCHES_SQL = 'SELECT batch_id, "values" FROM number_batches'
 
 
-def load_number_batches(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def load_number_batches(
+    spark: SparkSession, base_dir: str, output: str | None = None, source: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Store the integer batches as ``batch_id, values`` with all 64 bits kept."""
     out = _out(spark, "number_batches", output)
-    batches = spark.read.schema(NUMBER_BATCHES).parquet(table_path(base_dir, "number_batches"))
+    batches = read_source(spark, base_dir, "number_batches", source, fmt)
     write_table(batches, out)
     return spark.read.schema(NUMBER_BATCHES).parquet(out)
 

@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "avg_rating": reviews.avg_rating_by,
     "avg_rating_overall": reviews.avg_rating_overall,
     "avg_rating_by_review_time": reviews.avg_rating_by_review_time,
+    "reviewer_activity_skew": reviews.reviewer_activity_skew,
     "distinct_reviewers_approx": reviews.distinct_reviewers_approx,
     # share prices
     "stock_history": market.stock_history,
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "top_words": text.top_words,
     "inverted_index": text.inverted_index,
     "inverted_index_postings": text.inverted_index_postings,
+    "book_keywords": text.book_keywords,
     "common_words": text.common_words,
     "book_vocabulary_stats": text.book_vocabulary_stats,
     "review_top_words_by_rating": text.review_top_words_by_rating,
@@ -62,6 +64,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sales_rank_histogram_by_category": catalog.sales_rank_histogram_by_category,
     "product_price_quantiles": catalog.product_price_quantiles,
     "co_purchase_pagerank": catalog.co_purchase_pagerank,
+    "co_purchase_pagerank_top": catalog.co_purchase_pagerank_top,
+    "category_ratings": catalog.category_ratings,
     "co_purchase_components": catalog.co_purchase_components,
     "review_key_skew": catalog.review_key_skew,
     # integer batches

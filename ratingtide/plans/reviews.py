@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.operators import reviews as ops
+from ratingtide.operators.deadline import sum_within
 from ratingtide.operators.joins import has_at_most
 from ratingtide.operators.market import company_matches
 from ratingtide.plans.common import (
@@ -26,7 +27,6 @@ from ratingtide.plans.common import (
     RATING_FLOOR,
     table,
 )
-from ratingtide.sources.tables import read_with_position
 
 # SQL fragments shared by the statements below (company zentora, 2013 window).
 _IN_WINDOW = "unixReviewTime > 1356998400 AND unixReviewTime < 1388534400"
@@ -159,10 +159,8 @@ def review_sample(
     """A random sample of the company's joined reviews, each pair kept with probability ``fraction``."""
     if not 0.0 <= float(fraction) <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    reviews = ops.in_window(read_with_position(spark, base_dir, "reviews"), begin, end)
-    products = ops.matching_products(
-        read_with_position(spark, base_dir, "products"), company, LISTING_FLOOR, "substring"
-    )
+    reviews = ops.in_window(_reviews(spark, base_dir), begin, end)
+    products = ops.matching_products(table(spark, base_dir, "products"), company, LISTING_FLOOR, "substring")
     return ops.sample_pairs(reviews, products, fraction, seed)
 
 
@@ -319,18 +317,18 @@ def count_ratings_within_time_limit(
     spark: SparkSession,
     base_dir: str,
     company: str = DEFAULT_COMPANY,
-    timeout_ms: int = 1500,
+    timeout_ms: int = 10_000,
     confidence: float = 0.95,
     begin: int = DEFAULT_BEGIN,
     end: int = DEFAULT_END,
 ) -> DataFrame:
     """The company's review count as far as it gets within a time limit.
 
-    Spark's approximate count runs the job and, when the limit passes before
-    every task finishes, extrapolates from the finished ones with a
-    confidence interval. Returns one row: ``count`` (the estimate rounded),
-    ``low``, ``high`` and ``confidence``; when every task finishes in time
-    the interval closes on the exact count.
+    The limit holds for counting, once the company's products are matched.
+    When it passes before every task finishes, the count is extrapolated from
+    the finished ones and the rest is cancelled. Returns one row: ``count``
+    (the estimate rounded), ``low``, ``high`` and ``confidence``; when every
+    task finishes in time the interval closes on the exact count.
     """
     matched = _matched(spark, base_dir, company, COUNT_FLOOR).select("asin")
     reviews = ops.in_window(_reviews(spark, base_dir), begin, end).select("asin")
@@ -347,10 +345,28 @@ def count_ratings_within_time_limit(
 
     # Each task counts its rows from Arrow batches and yields one number.
     per_task = pairs.mapInArrow(count_batches, "n bigint").rdd.map(lambda row: float(row.n))
-    bounded = per_task.sumApprox(int(timeout_ms), float(confidence))
-    return spark.createDataFrame(
-        [(int(round(bounded)), float(bounded.low), float(bounded.high), float(bounded.confidence))],
-        "count bigint, low double, high double, confidence double",
+    return spark.createDataFrame([sum_within(per_task, timeout_ms, confidence)], "count bigint, low double, high double, confidence double")
+
+
+REVIEWER_ACTIVITY_SKEW_SQL = """
+WITH c AS (
+  SELECT reviewerID, count(*) AS reviews FROM reviews
+  WHERE unixReviewTime > 1356998400 AND unixReviewTime < 1388534400 GROUP BY reviewerID)
+SELECT reviewerID, reviews, reviews / sum(reviews) OVER () AS share, reviews >= 10 * avg(reviews) OVER () AS heavy FROM c
+"""
+
+
+def reviewer_activity_skew(
+    spark: SparkSession, base_dir: str, times: float = 10.0, begin: int = DEFAULT_BEGIN, end: int = DEFAULT_END
+) -> DataFrame:
+    """Reviews in the window and share of all by reviewer; ``heavy`` marks ``times`` the mean number or more."""
+    counts = ops.in_window(_reviews(spark, base_dir), begin, end).groupBy("reviewerID").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = F.broadcast(counts.agg(F.sum("reviews").alias("total"), F.count(F.lit(1)).alias("reviewers")))
+    return counts.join(totals).select(
+        "reviewerID",
+        "reviews",
+        (F.col("reviews") / F.col("total")).alias("share"),
+        (F.col("reviews") * F.col("reviewers") >= F.lit(float(times)) * F.col("total")).alias("heavy"),
     )
 
 

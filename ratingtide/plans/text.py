@@ -102,3 +102,8 @@ def review_top_words_by_rating(spark: SparkSession, base_dir: str, k: int = 20)
     words = reviews.select("overall", F.explode(tokens("reviewText")).alias("word"))
     counts = words.groupBy("overall", "word").agg(F.count(F.lit(1)).alias("count"))
     return top_k_per_group(counts, ["overall"], "count", "word", k)
+
+
+def book_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart: ``title, position, word, score``."""
+    return ops.keywords(book_corpus(spark, base_dir), k).withColumnRenamed("doc_id", "title")

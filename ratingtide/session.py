@@ -49,6 +49,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/ratingtide/{job}/{uuid.uuid4().hex}"
 
 
+class Rounds:
+    """Tables written round by round under one fresh folder of the shared work folder.
+
+    Each is read back in place of its plan, so a round survives the loss of an
+    executor. A table may be read while its successor is written; the one
+    before it is then removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._dir, self._written = spark, new_run_dir(spark, job), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self._dir}/{self._written}")
+        if self._written > 1:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._dir}/{self._written - 2}")
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._written += 1
+        return self._spark.read.schema(df.schema).parquet(f"{self._dir}/{self._written - 1}")
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

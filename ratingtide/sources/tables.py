@@ -20,13 +20,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}")
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def read_with_position(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table with each row's stable identity: its file and row index.
-
-    The identity does not depend on how the files are split into tasks, so
-    anything derived from it (a sample, a tie-break) is the same on every run.
-    """
-    df = read_table(spark, base_dir, name)
-    return df.select("*", "_metadata.file_path", "_metadata.row_index")

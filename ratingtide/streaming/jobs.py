@@ -23,6 +23,8 @@ from ratingtide.streaming.upsert import UpsertTable
 
 # Tweets arrive up to three days late; one more day of margin is kept.
 DEFAULT_LATENESS = "4 days"
+# Most files that a micro-batch of tweets adds to a day.
+FILES_PER_DAY = 4
 
 PRODUCT_RATINGS = StructType(
     [
@@ -73,10 +75,21 @@ def read_arrivals(
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to process everything that has arrived."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to process everything that has arrived.
+
+    Fails when rows came later than the query waits for them, and tells how
+    many: they are missing from its result.
+    """
+    dropped: dict[int, int] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(5)
+        for progress in query.recentProgress:
+            dropped[progress["batchId"]] = sum(s["numRowsDroppedByWatermark"] for s in progress["stateOperators"])
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    if late := sum(dropped.values()):
+        raise RuntimeError(f"{late} rows arrived too late and were dropped; allow more lateness and run again from the start")
 
 
 # --- tweets ---------------------------------------------------------------------------
@@ -99,10 +112,12 @@ def ingest_tweets(tweets: DataFrame, output: str, checkpoint: str, available_now
     """Append every delivered tweet, flattened, to the Parquet table at ``output``.
 
     The table is split into folders by the UTC ``day`` of the tweet, so jobs
-    over a time range read only its days.
+    over a time range read only its days. Rows are dealt by day and a part of
+    the day first, so a micro-batch adds few files to each folder.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
     flat = flatten_tweets(tweets).withColumn("day", utc_day)
+    flat = flat.repartition("day", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DAY)))
     writer = (
         flat.writeStream.format("parquet")
         .outputMode("append")

@@ -174,9 +174,8 @@ def test_review_sample_is_repeatable_and_near_its_fraction(spark, sf_small):
 def test_sample_draws_repeated_rows_independently(spark):
     # Made-up rows: one review repeated 400 times for one product.
     rows = [("R", "A", None, [0, 0], "t", 5.0, "s", 1357000000, "x")] * 400
-    r = spark.createDataFrame(rows, REVIEWS).select("*", F.lit("f").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))
-    p = spark.createDataFrame([("A", "acme", 200.0, None, None, None, None)], PRODUCTS).select(
-        "*", F.lit("g").alias("file_path"), F.lit(0).cast("bigint").alias("row_index"))
+    r = spark.createDataFrame(rows, REVIEWS)
+    p = spark.createDataFrame([("A", "acme", 200.0, None, None, None, None)], PRODUCTS)
     kept = reviews.sample_pairs(r, p, 0.5, seed=11).count()
     assert 120 < kept < 280
 
@@ -203,18 +202,11 @@ def test_sentiment_accuracy_on_later_reviews(spark, sf_small):
     assert stats.accuracy > max(stats.positive, 1 - stats.positive)
 
 
-def test_components_split_a_hub_over_salts(spark):
+def test_components_of_a_hub(spark):
     # A hub linked to every other node, plus a separate pair.
     rows = [("hub", [f"s{i:03d}" for i in range(300)]), ("x", ["y"])]
     p = _product_rows(spark, rows)
-    got = graph.connected_components(graph.co_purchase_nodes(p), graph.co_purchase_edges(p), links_per_salt=7)
+    got = graph.connected_components(graph.co_purchase_nodes(p), graph.co_purchase_edges(p))
     sizes = {r.id: (r.component, r.size) for r in got.collect()}
     assert sizes["hub"] == ("hub", 301) and sizes["s150"] == ("hub", 301)
     assert sizes["x"] == ("x", 2) and sizes["y"] == ("x", 2)
-    nodes, edges = _graph_of(SMALL_GRAPH)
-    small = _product_rows(spark, SMALL_GRAPH)
-    salted = {r.id: r.component for r in graph.connected_components(
-        graph.co_purchase_nodes(small), graph.co_purchase_edges(small), links_per_salt=1).collect()}
-    plain = {r.id: r.component for r in graph.connected_components(
-        graph.co_purchase_nodes(small), graph.co_purchase_edges(small)).collect()}
-    assert salted == plain

@@ -48,7 +48,9 @@ def test_quote_csv_with_dirty_lines(spark):
     with open(os.path.join(folder, "acme-historicalStock.csv"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     companies = spark.createDataFrame([("acme", "Acme", "ACM", "acme-historicalStock.csv", "X")], COMPANIES)
-    out = ingest.load_quote_files(spark, folder, companies, _tmp() + "/quotes")
+    tables = _tmp()
+    companies.write.parquet(f"{tables}/companies.parquet")
+    out = ingest.load_quotes(spark, tables, _tmp() + "/quotes", source=folder, fmt="csv")
     got = sorted((r.company, str(r.date), r.close, r.volume) for r in out.collect())
     assert got == [("acme", "2013-01-02", None, 1200), ("acme", "2013-01-03", 7.5245, 1889920)]
     coverage = market.quote_coverage(raw.read_quote_csv(spark, folder), companies).first()
