@@ -100,7 +100,7 @@ def co_purchase_pagerank_top(spark: SparkSession, base_dir: str, k: int = 20) ->
 
 CATEGORY_RATINGS_SQL = """
 WITH paths AS (SELECT DISTINCT asin, unnest(categories) AS p FROM products),
-whole AS (SELECT asin, p[1:coalesce(list_position(list_transform(p, x -> x IS NULL), true) - 1, len(p))] AS p FROM paths),
+whole AS (SELECT asin, p[1:coalesce(nullif(list_position(list_transform(p, lambda x: x IS NULL), true), 0) - 1, len(p))] AS p FROM paths),
 nodes AS (SELECT DISTINCT asin, array_to_string(p[1:n], ' > ') AS path FROM (SELECT asin, p, unnest(range(1, len(p) + 1)) AS n FROM whole)),
 r AS (SELECT asin, count(*) AS reviews, sum(overall) AS total, count(overall) AS rated FROM reviews GROUP BY asin)
 SELECT path, count(*) AS products, CAST(coalesce(sum(reviews), 0) AS BIGINT) AS reviews, sum(total) / sum(rated) AS avg_rating
