@@ -21,3 +21,12 @@ def has_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: in
     size = sum(texts, F.lit(16 * len(df.columns)))
     rows, used = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size.cast("long")), F.lit(0))).first()
     return rows <= max_rows and used <= max_bytes
+
+
+def dealt(df: DataFrame) -> DataFrame:
+    """``df`` dealt out anew, for the side of a join that was just grouped by the join key.
+
+    Both sides then come straight from a shuffle, and adaptive execution can
+    split a key that holds a large share of the other side.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

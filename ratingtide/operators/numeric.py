@@ -44,21 +44,16 @@ def batch_stats(batches: DataFrame) -> DataFrame:
     )
 
 
-def global_sort(batches: DataFrame) -> DataFrame:
-    """All elements in ascending order with their 1-based position: ``pos, value``.
+def with_positions(ordered: DataFrame) -> DataFrame:
+    """The rows of a sorted ``ordered`` with their 1-based position ``pos``.
 
-    The elements are range-partitioned and sorted by ``(value, batch_id,
-    idx)``; the tie-break makes every sort key unique, so even a value that
-    fills a third of all elements is split across many tasks. The sorted
-    result is checkpointed to the shared checkpoint folder, which fixes each
-    partition's content and order; positions are then each partition's
-    offset (from one count per partition) plus the row's place inside it.
-    No step moves all rows into one task.
+    The sorted rows are checkpointed to the shared checkpoint folder, which
+    fixes each partition's content and order; positions are then each
+    partition's offset (from one count per partition) plus the row's place
+    inside it. No step moves all rows into one task.
     """
-    ordered = values_of(batches).orderBy("value", "batch_id", "idx").select("value")
-    fixed = ordered.checkpoint(eager=True)
-    tagged = fixed.select(
-        "value",
+    tagged = ordered.checkpoint(eager=True).select(
+        "*",
         F.spark_partition_id().alias("part"),
         F.monotonically_increasing_id().alias("row_id"),
     )
@@ -72,5 +67,15 @@ def global_sort(batches: DataFrame) -> DataFrame:
     positioned = tagged.join(F.broadcast(offsets), "part")
     return positioned.select(
         (F.col("offset") + F.col("row_id") - F.col("first_id") + F.lit(1)).cast("bigint").alias("pos"),
-        "value",
+        *ordered.columns,
     )
+
+
+def global_sort(batches: DataFrame) -> DataFrame:
+    """All elements in ascending order with their 1-based position: ``pos, value``.
+
+    The elements are range-partitioned and sorted by ``(value, batch_id,
+    idx)``; the tie-break makes every sort key unique, so even a value that
+    fills a third of all elements is split across many tasks.
+    """
+    return with_positions(values_of(batches).orderBy("value", "batch_id", "idx").select("value"))

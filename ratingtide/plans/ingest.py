@@ -8,13 +8,16 @@ under the shared work folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.functions.dates import epoch_to_date
-from ratingtide.operators import curate
+from ratingtide.operators import curate, faults
 from ratingtide.operators.market import load_quotes as parse_company_quotes
-from ratingtide.schemas import NUMBER_BATCHES, PRODUCTS, QUOTES, REVIEWS, TABLES
+from ratingtide.operators.market import parse_quote_lines
+from ratingtide.schemas import NUMBER_BATCHES, PRODUCTS, QUOTES, REVIEWS, TABLES, TWEETS
 from ratingtide.session import new_run_dir
 from ratingtide.sources import raw
 from ratingtide.sources.sinks import write_table
@@ -29,6 +32,7 @@ def _out(spark: SparkSession, job: str, output: str | None) -> str:
 RAW_FORMATS = {
     "products": {"json": lambda spark, path: raw.read_json_lines(spark, path, PRODUCTS)},
     "reviews": {"json": lambda spark, path: raw.read_json_lines(spark, path, REVIEWS)},
+    "tweets": {"json": lambda spark, path: raw.read_json_lines(spark, path, TWEETS)},
     "quotes": {"csv": raw.read_quote_csv},
     "book_pages": {
         "pairs": lambda spark, path: raw.read_page_pairs(spark, path).withColumnRenamed("doc_id", "title"),
@@ -157,3 +161,88 @@ def dedupe_reviews(spark: SparkSession, base_dir: str, output: str | None = None
     out = _out(spark, "curated_reviews", output)
     curate.merge_batch(spark, read_table(spark, base_dir, "reviews"), out)
     return curate.read_curated(spark, out)
+
+
+# What ``load_raw_files`` can load: the input each source holds, and the column whose characters are counted.
+RAW_SOURCES = {
+    "products": ("products", "title"),
+    "reviews": ("reviews", "reviewText"),
+    "tweets": ("tweets", "text"),
+    "quotes": ("quotes", None),
+    "book_pages": ("book_pages", "text"),
+    "number_batches": ("number_batches", None),
+    "books": ("book_pages", "text"),
+}
+
+
+def load_raw_files(
+    spark: SparkSession, base_dir: str, sources: dict[str, tuple[str, str]], output: str | None = None
+) -> DataFrame:
+    """Load raw files into one typed table each and compare every table with its files.
+
+    ``sources`` gives each source of ``RAW_SOURCES`` its location and format.
+    Quote lines without a readable date, or of a file that no company names, go
+    to ``rejected_quotes`` with their file name. Returns one row per source:
+    ``source, records, loaded, rejected, characters``.
+    """
+    out = _out(spark, "raw_files", output)
+    report = []
+    for source, (path, fmt) in sources.items():
+        name, counted = RAW_SOURCES[source]
+        rows = read_source(spark, base_dir, name, path, fmt)
+        records = (spark.read.text(path) if fmt in ("json", "pairs") else rows).count()
+        rejected = 0
+        if name == "quotes":
+            rows, bad = faults.split_quotes(rows, read_table(spark, base_dir, "companies"))
+            write_table(bad, f"{out}/rejected_quotes")
+            rejected = spark.read.schema(bad.schema).parquet(f"{out}/rejected_quotes").count()
+            rows = parse_quote_lines(rows)
+        write_table(rows, f"{out}/{source}")
+        characters = F.coalesce(F.sum(F.length(counted)), F.lit(0)) if counted else F.lit(None)
+        loaded = spark.read.schema(rows.schema).parquet(f"{out}/{source}").agg(F.count(F.lit(1)), characters).first()
+        report.append((source, records, loaded[0], rejected, loaded[1]))
+    return spark.createDataFrame(report, "source string, records bigint, loaded bigint, rejected bigint, characters bigint")
+
+
+INPUT_FAULTS_REPORT_SQL = """
+WITH links AS (SELECT unnest(related.also_bought) AS asin FROM products)
+SELECT 'repeated_products' AS fault, count(*) AS checked, count(*) - count(DISTINCT asin) AS faulty FROM products
+UNION ALL SELECT 'price_conflicts', count(*), count(*) FILTER (WHERE n > 1)
+  FROM (SELECT asin, count(DISTINCT price) AS n FROM products GROUP BY asin)
+UNION ALL SELECT 'reviews_without_product', count(*), count(*) FILTER (WHERE asin NOT IN (SELECT asin FROM products)) FROM reviews
+UNION ALL SELECT 'repeated_reviews', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM reviews)) FROM reviews
+UNION ALL SELECT 'review_date_mismatch', count(*), count(*) FILTER (WHERE CAST(try_strptime(reviewTime, '%m %d, %Y') AS DATE)
+    IS DISTINCT FROM DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)) FROM reviews
+UNION ALL SELECT 'links_without_product', count(asin), count(*) FILTER (WHERE asin NOT IN (SELECT asin FROM products)) FROM links
+UNION ALL SELECT 'quotes_without_company', count(*), count(*) FILTER (WHERE NOT EXISTS
+    (SELECT 1 FROM companies c WHERE c.quote_file = q.quote_file)) FROM quotes q
+UNION ALL SELECT 'companies_without_quotes', count(*), count(*) FILTER (WHERE NOT EXISTS
+    (SELECT 1 FROM quotes q WHERE c.quote_file = q.quote_file)) FROM companies c
+UNION ALL SELECT 'repeated_tweets', count(*), count(*) - count(DISTINCT id) FROM tweets
+"""
+
+
+def input_faults_report(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Count the input faults that make company jobs lose rows or count them twice: ``fault, checked, faulty``.
+
+    Reviews without a product and reviews whose two dates differ are written to
+    ``output`` with the name of their fault.
+    """
+    products, reviews, quotes, companies, tweets = (
+        read_table(spark, base_dir, t) for t in ("products", "reviews", "quotes", "companies", "tweets")
+    )
+    out = _out(spark, "faulty_reviews", output)
+    found = faults.faulty_reviews(reviews, products)
+    write_table(found, out, partition_by=["fault"])
+    apart = spark.read.schema(found.schema).parquet(out)
+    counts = [
+        faults.repeated(products, "repeated_products", ["asin"]),
+        faults.price_conflicts(products),
+        *(faults.share_of(reviews, apart, fault) for fault in faults.REVIEW_FAULTS),
+        faults.repeated(reviews, "repeated_reviews", reviews.columns),
+        faults.unmatched(faults.links(products), products, "links_without_product", "asin"),
+        faults.unmatched(quotes, companies, "quotes_without_company", "quote_file"),
+        faults.unmatched(companies, quotes, "companies_without_quotes", "quote_file"),
+        faults.repeated(tweets, "repeated_tweets", ["id"]),
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratingtide.plans import catalog, ingest, learn, market, numeric, reviews, social, streams, text
+from ratingtide.plans import catalog, ingest, learn, market, numeric, panel, reviews, social, streams, text
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # products and reviews
@@ -39,6 +39,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_quote_coverage": market.company_quote_coverage,
     "company_monthly_ratings": market.company_monthly_ratings,
     "company_rating_volatility": market.company_rating_volatility,
+    "company_trading_day_panel": panel.company_trading_day_panel,
+    "rating_leads_close": panel.rating_leads_close,
+    "company_series_files": panel.company_series_files,
     # texts
     "word_count": text.word_count,
     "top_words": text.top_words,
@@ -79,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_book_pages": ingest.load_book_pages,
     "load_number_batches": ingest.load_number_batches,
     "dedupe_reviews": ingest.dedupe_reviews,
+    "input_faults_report": ingest.input_faults_report,
     # streams
     "load_tweets": streams.load_tweets,
     "product_rating_stream": streams.product_rating_stream,
@@ -87,4 +91,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "user_tweet_counts_stream": streams.user_tweet_counts_stream,
     # learning
     "rating_from_review_text": learn.rating_from_review_text,
+    "product_recommender": learn.product_recommender,
 }

@@ -11,6 +11,8 @@ Each reader declares its schema; nothing is inferred.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
@@ -38,16 +40,23 @@ def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return df.select(F.col("_metadata.file_name").alias("quote_file"), *_QUOTE_FIELDS.names)
+    # Spark gives the name as in a URL, where only a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("quote_file"), *_QUOTE_FIELDS.names)
 
 
 def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
     """A folder of text files as one ``(doc_id, text)`` row per file.
 
-    ``doc_id`` is the file's path. Zero-byte files yield no row.
+    ``doc_id`` is the file's path as a URL. Spark skips files of zero bytes when it
+    reads; those are found in its file list and have an empty text.
     """
-    df = spark.read.text(path, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text"))
+    files = spark.read.text(path, wholetext=True)
+    texts = files.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text"))
+    # The list writes local paths with three slashes, the rows with one.
+    names = [(re.sub("^file:/+", "file:/", name),) for name in files.inputFiles()]
+    listed = spark.createDataFrame(names, "doc_id string")
+    return texts.unionByName(listed.join(texts.select("doc_id"), "doc_id", "left_anti").withColumn("text", F.lit("")))
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: DataType) -> DataFrame:

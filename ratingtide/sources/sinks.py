@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool
 def write_per_company(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One output folder per company (``company=<name>``), JSON lines inside."""
     df.write.mode(mode).partitionBy("company").json(path)
+
+
+def write_company_files(
+    df: DataFrame, path: str, order: Sequence[Column | str], header: bool, sep: str, mode: str = "overwrite"
+) -> None:
+    """One folder per company with one delimited file, its lines in ``order``.
+
+    Each company's lines are written by one task, so this suits series of at
+    most a few lines per day, not raw rows.
+    """
+    in_order = df.repartition("company").sortWithinPartitions("company", *order)
+    in_order.write.mode(mode).partitionBy("company").options(header=header, sep=sep).csv(path)

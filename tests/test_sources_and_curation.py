@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -74,11 +75,11 @@ def test_key_value_lines(spark):
 
 def test_whole_text_files(spark):
     folder = _tmp()
-    for name, body in (("a.txt", "one\ntwo"), ("b.txt", "three")):
+    for name, body in (("a b+%.txt", "one\ntwo"), ("b.txt", "three"), ("c d+%.txt", "")):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write(body)
-    docs = {os.path.basename(r.doc_id): r.text for r in raw.read_whole_texts(spark, folder).collect()}
-    assert docs == {"a.txt": "one\ntwo", "b.txt": "three"}
+    docs = {unquote(os.path.basename(r.doc_id)): r.text for r in raw.read_whole_texts(spark, folder).collect()}
+    assert docs == {"a b+%.txt": "one\ntwo", "b.txt": "three", "c d+%.txt": ""}
 
 
 def test_delimited_and_per_company_writers(spark):

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ratingtide.operators.components import component_labels
 from ratingtide.operators.deadline import sum_within
 from ratingtide.operators.graph import connected_components
+from ratingtide.operators.panel import lagged_correlation
+from ratingtide.operators.recommend import PRODUCT_PRIOR
 from ratingtide.operators.reviews import sample_pairs
-from ratingtide.plans import catalog, ingest, market, numeric, reviews, social, text
+from ratingtide.plans import catalog, ingest, learn, market, numeric, panel, reviews, social, text
 from ratingtide.plans.cli import main
 from ratingtide.schemas import TABLES
 from ratingtide.streaming.jobs import PRODUCT_RATINGS
@@ -247,3 +249,85 @@ def test_rows_dropped_as_too_late_are_reported(spark):
     query = jobs.upsert_stream(jobs.hourly_tag_counts(stream), table, tempfile.mkdtemp(prefix="ckpt-"))
     with pytest.raises(RuntimeError, match="1 rows arrived too late"):
         jobs.run_until_caught_up(query)
+
+
+def test_days_without_quotes_count_on_the_next_trading_day(spark):
+    quote = lambda date, close: {"quote_file": "a.csv", "date": date, "close": close}
+    folder = write_tables(
+        spark,
+        companies=[{"company": "acme", "name": "Acme", "ticker": "A", "quote_file": "a.csv", "exchange": "X"},
+                   {"company": "none", "name": "None", "ticker": "N", "exchange": "X"}],
+        quotes=[quote("2013/01/04", "10"), quote("2013/01/04", "9"), quote("2013/01/07", "n/a"), quote("2013/01/08", "8"), quote("16:00", "7")],
+        products=[{"asin": "P", "title": "an acme phone", "price": 60.0}],
+        reviews=[review("P", 0, 1.0), review("P", 1, 2.0), review("P", 2, 3.0), review("P", 3, 4.0), review("P", 4, None), review("P", 6, 5.0)],
+        tweets=[tweet(1, 2, "#Acme!", []), tweet(1, 2, "#Acme!", []), tweet(2, 9, "acme", [])],
+    )
+    rows = panel.company_trading_day_panel(spark, folder).orderBy("date").collect()
+    assert [(r.company, str(r.date), r.close, r.reviews, r.avg_rating, r.tweets) for r in rows] == [
+        ("acme", "2013-01-04", 9.0, 1, 2.0, 0), ("acme", "2013-01-07", None, 3, 3.5, 1), ("acme", "2013-01-08", 8.0, 0, None, 0)]
+
+
+def test_a_close_that_follows_ratings_by_two_days(spark):
+    ratings = [2.0, 3.0, 1.5, 4.0, 2.5, 5.0, 1.0, 3.5]
+    rows = [("acme", k, r, ([7.0, 7.0, *ratings])[k] * 10) for k, r in enumerate(ratings)]
+    df = spark.createDataFrame(rows, "company string, date int, avg_rating double, close double")
+    got = {r.lag: (r.n_days, r.correlation) for r in lagged_correlation(df, 3).collect()}
+    assert sorted(got) == list(range(-3, 4)) and got[2] == (5, pytest.approx(1.0)) and got[0][0] == 7 and got[0][1] < 0.9
+    assert {r.correlation for r in lagged_correlation(df.limit(1), 1).collect()} == {None}
+
+
+def test_series_files_are_in_date_order(spark, shop):
+    for fmt, first in (("lines", "2013-01-03;1.0;10.0"), ("csv", "date,avgRating,close")):
+        out = tempfile.mkdtemp(prefix="series-") + "/s"
+        got = panel.company_series_files(spark, shop, out, fmt).filter("company = 'acme'").orderBy("line").collect()
+        assert [(r.line, str(r.date), r.avgRating, r.close) for r in got] == [
+            (1, "2013-01-03", 1.0, 10.0), (2, "2013-01-04", 2.0, 11.0), (3, "2013-01-05", 4.0, 22.0)]
+        (name,) = [f for f in os.listdir(f"{out}/company=acme") if f.endswith(".csv")]
+        with open(f"{out}/company=acme/{name}") as fh:
+            assert fh.readline().strip() == first
+
+
+def test_faulty_reviews_are_set_apart(spark, shop):
+    folder = write_tables(
+        spark, reviews=[review("P", 0, 1.0), review("P", 0, 1.0), review("Q", 1, 1.0, reviewTime="soon")],
+        products=[{"asin": "P", "price": 1.0, "related": {"also_bought": ["P", "X", None]}}, {"asin": "P", "price": 2.0}],
+        quotes=[{"quote_file": "a.csv", "date": "x"}], companies=[{"company": "c"}], tweets=[],
+    )
+    out = tempfile.mkdtemp(prefix="faults-") + "/f"
+    got = {r.fault: (r.checked, r.faulty) for r in ingest.input_faults_report(spark, folder, out).collect()}
+    assert got == {
+        "repeated_products": (2, 1), "price_conflicts": (1, 1), "reviews_without_product": (3, 1), "repeated_reviews": (3, 1),
+        "review_date_mismatch": (3, 1), "links_without_product": (2, 1), "quotes_without_company": (1, 1),
+        "companies_without_quotes": (1, 1), "repeated_tweets": (0, 0)}
+    assert {(r.asin, r.fault) for r in spark.read.parquet(out).collect()} == {("Q", "reviews_without_product"), ("Q", "review_date_mismatch")}
+
+
+def test_raw_sources_are_reconciled_with_their_files(spark, shop):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    os.mkdir(f"{folder}/books")
+    files = {"books/a.txt": "é b", "books/empty.txt": "", "a.csv": "date,close\n2013/01/03,1\n16:00,2\n", "z +.csv": "date,close\n2013/01/03,1\n"}
+    for name, body in files.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(body)
+    sources = {"books": (f"{folder}/books", "texts"), "quotes": (f"{folder}/*.csv", "csv")}
+    rows = ingest.load_raw_files(spark, shop, sources, f"{folder}/out").collect()
+    assert [tuple(r) for r in rows] == [("books", 2, 2, 0, 3), ("quotes", 3, 1, 2, None)]
+    assert {r.quote_file for r in spark.read.parquet(f"{folder}/out/rejected_quotes").collect()} == {"a.csv", "z +.csv"}
+
+
+def test_recommended_products_are_the_best_unrated_ones(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="recommend-") + "/r"
+    later = learn.product_recommender(spark, sf_small, out).toPandas()
+    rated = spark.read.parquet(f"{sf_small}/reviews.parquet").filter("overall is not null")
+    early = rated.filter(f"unixReviewTime < {learn.TRAIN_BEFORE}").select("reviewerID", "asin", "overall").toPandas()
+    error = lambda guess: ((later.overall - guess) ** 2).mean() ** 0.5
+    assert error(later.predicted) < 0.99 * error(early.overall.mean())
+    n = early.groupby("asin").overall
+    effect = (n.sum() - n.count() * early.overall.mean()) / (n.count() + PRODUCT_PRIOR)
+    best = sorted(effect.index, key=lambda a: (-round(effect[a], 12), a))
+    owned = early.groupby("reviewerID").asin.agg(set)
+    found = spark.read.parquet(f"{out}/recommendations").toPandas().sort_values("rank").groupby("reviewerID").asin.agg(list)
+    assert set(found.index) == set(owned.index)
+    for who, items in found.items():
+        want = [a for a in best if a not in owned[who]][:10]
+        assert [round(effect[a], 9) for a in items] == [round(effect[a], 9) for a in want] and not set(items) & owned[who]
