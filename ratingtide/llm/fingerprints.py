@@ -22,12 +22,14 @@ from xxhash import xxh64_intdigest
 
 from ratingtide.llm.blocks import text_blocks
 from ratingtide.operators.components import component_labels
+from ratingtide.operators.joins import dealt
 from ratingtide.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 _HALF = 32
+_ROW = "_row_number"
 
 
 def simhash(text: str | None, words_each: int = SHINGLE_WORDS) -> int:
@@ -104,30 +106,28 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_
     """
     prints = stored(fingerprints(docs, words_each), "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    ids = classes.select("fingerprint", "first_id")
-    edges = (
-        close_pairs(classes, max_bits)
-        .join(ids.select(F.col("fingerprint").alias("a"), F.col("first_id").alias("src")), "a")
-        .join(ids.select(F.col("fingerprint").alias("b"), F.col("first_id").alias("dst")), "b")
-        .select("src", "dst")
-    )
-    labels = component_labels(edges)
-    groups = stored(
-        classes.join(labels, F.col("first_id") == F.col("id"), "left").select(
-            "fingerprint", F.coalesce("component", "first_id").alias("component_id")
-        ),
-        "fingerprints",
+    labels = component_labels(close_pairs(classes, max_bits).toDF("src", "dst"))
+    members = classes.join(labels, F.col("fingerprint") == F.col("id"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
     )
+    names = dealt(members.groupBy("group").agg(F.min("first_id").alias("component_id")))
+    groups = stored(members.join(names, "group").select("fingerprint", "component_id"), "fingerprints")
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def first_of_each_group(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one whose ``doc_id`` names the group.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay: nothing tells which of them to keep.
+    Rows are told apart by a number of their own, so null and repeated ids and
+    repeated rows make no difference. A row without ``doc_id`` is kept only
+    where its whole group has none.
     """
-    groups = near_duplicate_groups(docs, words_each, max_bits)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    numbered = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "fingerprints")
+    groups = near_duplicate_groups(numbered.select(F.col(_ROW).alias("doc_id"), "text"), words_each, max_bits)
+    ids = numbered.select(_ROW, F.col("doc_id").alias("id"))
+    rows = groups.select(F.col("doc_id").alias(_ROW), "component_id").join(ids, _ROW)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", _ROW)).alias("first")
+    kept = rows.groupBy("component_id").agg(first).select(f"first.{_ROW}")
+    return numbered.join(kept, _ROW, "left_semi").select(*docs.columns)
