@@ -1,9 +1,10 @@
 """Licences of files in a tree, in DataFrame operations only.
 
-Licence statements are compared with templates: both become sparse TF-IDF
-vectors of words, and the template with the highest cosine names the licence. A
-file's own statement counts first. Other files take the licence of the nearest
-directory above them that holds a licence file.
+Stretches of a file are compared with templates: both become sparse TF-IDF
+vectors of words, and the template with the highest cosine names the licence.
+Stretches are lines, sentences however their lines wrap, and the words around a
+mention of a licence. A file's own statement counts first. Other files take the
+licence of the nearest directory above them that holds a licence file.
 """
 
 from __future__ import annotations
@@ -11,26 +12,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How licences name themselves in file headers and how licence files begin.
+# How licences name themselves in file headers and how licence files begin, each with the words no statement of it lacks.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("MIT", "mit", "Released under the MIT License"),
+    ("MIT", "permission granted charge deal", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License"),
+    *(
+        (f"{short}-{version}.0", f"gnu {needed} public {version}", text.format(name, version))
+        for short, needed, name, versions in (
+            ("GPL", "general", "General", "23"), ("LGPL", "library general", "Library General", "2"),
+            ("LGPL", "lesser general", "Lesser General", "3"), ("AGPL", "affero general", "Affero General", "3"),
+        )
+        for version in versions
+        for text in (
+            "This program is licensed under the GNU {} Public License, version {}",
+            "GNU {} Public License Version {}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version",
+        )
+    ),
+    ("LGPL-2.1", "gnu lesser public 2 1", "GNU Lesser General Public License Version 2.1"),
+    ("LGPL-2.1", "gnu lesser public 2 1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("GPL-1.0-or-later", "gnu general public", "This program is licensed under the GNU General Public License"),
+    ("BSD-3-Clause", "bsd 3", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "neither endorse promote derived", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-2-Clause", "redistribution source binary permitted", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("MPL-2.0", "mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "mozilla 2", "Mozilla Public License Version 2.0"),
+    ("CC-BY-4.0", "cc by 4", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "commons attribution 4", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "commons attribution noncommercial 4", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0"),
 )
+# Their statements also stand in files of a fuller licence: a version named elsewhere, or a third clause.
+GENERAL = ("GPL-1.0-or-later", "BSD-2-Clause")
 LEAST_COSINE = 0.5
-STATEMENT = r"(?im)^.*\b(?:licen[cs]|copyright).*$"
+MENTION = r"(?i)licen[cs]|copyright|permission|redistribution|endorse"
+SENTENCE_END = r"[.!?]\s++(?!\d)|\n[^\p{L}\d\n]*(?=\n)"
+# Words before and after a mention that a short statement may take up.
+AROUND = ((4, 2), (4, 0), (0, 6), (6, 0))
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
 
@@ -49,27 +70,56 @@ def match_statements(statements: DataFrame, least: float = LEAST_COSINE) -> Data
     """The best template for each distinct ``text``: ``text, licence, cosine``; none below ``least``.
 
     Words weigh by how few templates have them; a word of no template weighs
-    most. The templates are a fixed table of a few hundred words and are broadcast.
+    most. A text that lacks a needed word of a template does not match it. The
+    templates are a fixed table of a few hundred words and are broadcast.
     """
     spark, number = statements.sparkSession, len(TEMPLATES)
-    rows = [F.struct(F.lit(k).alias("licence"), F.lit(n).alias("number"), F.lit(v).alias("text")) for n, (k, v) in enumerate(TEMPLATES)]
-    counted = _vectors(spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*"), "licence", "number")
+    rows = [
+        F.struct(F.lit(k).alias("licence"), F.lit(n).alias("number"), F.lit(needed).alias("needed"), F.lit(v).alias("text"))
+        for n, (k, needed, v) in enumerate(TEMPLATES)
+    ]
+    counted = _vectors(spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*"), "licence", "number", "needed")
     idf = counted.groupBy("term").agg(F.log(F.lit(1.0 + number) / F.count(F.lit(1))).alias("idf"))
     weights = counted.join(idf, "term").withColumn("weight", F.col("times") * F.col("idf"))
     norms = weights.groupBy("number").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    needed = F.split("needed", " ")
+    share = (F.col("weight") / F.col("norm")).alias("share")
     templates = weights.join(norms, "number").groupBy("term", "idf").agg(
-        F.collect_list(F.struct("licence", "number", (F.col("weight") / F.col("norm")).alias("share"))).alias("in")
+        F.collect_list(F.struct("licence", "number", share, F.array_contains(needed, F.col("term")).alias("need"), F.size(needed).alias("needs"))).alias("in")
     )
     words = _vectors(statements.select("text").distinct(), "text").join(F.broadcast(templates), "term", "left")
     own = F.col("times") * F.coalesce("idf", F.lit(1.0) * F.log(F.lit(1.0 + number)))
     known = words.select("text", own.alias("own"), F.explode_outer("in").alias("t"))
     length = words.groupBy("text").agg(F.sqrt(F.sum(own**2)).alias("length"))
-    dots = known.filter("t is not null").groupBy("text", "t.licence", "t.number").agg(F.sum(F.col("own") * F.col("t.share")).alias("dot"))
+    dots = (
+        known.filter("t is not null")
+        .groupBy("text", "t.licence", "t.number", "t.needs")
+        .agg(F.sum(F.col("own") * F.col("t.share")).alias("dot"), F.count_if("t.need").alias("met"))
+        .filter("met = needs")
+    )
     scored = dots.join(length, "text").withColumn("cosine", F.col("dot") / F.col("length"))
-    best = F.max(F.struct("cosine", "licence")).alias("best")
+    best = F.max(F.struct(_fuller(F.col("licence")), "cosine", "licence")).alias("best")
     return scored.filter(F.col("cosine") >= least).groupBy("text").agg(best).select("text", "best.licence", "best.cosine")
 
 
+def _fuller(licence: Column) -> Column:
+    return (~licence.isin(*GENERAL)).alias("fuller")
+
+
+def _statements(files: DataFrame) -> DataFrame:
+    """``path`` and ``text`` of the lines, sentences and surroundings in which files may state a licence."""
+    stretches = F.array_union(F.split("text", r"\n"), F.split("text", SENTENCE_END))
+    told = files.filter(F.col("text").rlike(MENTION)).select("path", F.explode(F.filter(stretches, lambda s: s.rlike(MENTION))).alias("text"))
+    words = told.select("path", _terms(F.col("text")).alias("words"))
+    at = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.get("words", i - 1).rlike("^licen[cs]"))
+
+    def near(before: int, after: int) -> Column:
+        return F.transform(at, lambda i: F.slice("words", F.greatest(i - before, F.lit(1)), F.least(i - 1, F.lit(before)) + 1 + after))
+
+    texts = F.transform(F.concat(F.array("words"), *(near(*n) for n in AROUND)), lambda w: F.array_join(w, " "))
+    return words.filter(F.size("words") > 0).select("path", F.explode(F.array_distinct(texts)).alias("text"))
+
+
 def _dealt(df: DataFrame) -> DataFrame:
     """Dealt out anew, so that adaptive execution can split a frequent key of the other side of a join."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -81,15 +131,16 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     ``files`` has ``path``, with ``/`` between directories, and ``text``.
     ``licence_from`` is the file's own path, or the directory whose licence it
     takes; all three are null where there is none. Of several statements the
-    most similar counts, of equal ones the last by name. Null paths have no
+    most similar counts, of equal ones the last by name; those of ``GENERAL``
+    licences count only where there is no other. Null paths have no
     directory; null and empty texts no statement. Repeated paths count as one
     file; columns named like the new ones are replaced.
     """
     files = files.drop("licence", "cosine", "licence_from")
-    lines = F.when(F.col("text").rlike(r"(?i)licen[cs]|copyright"), F.regexp_extract_all("text", F.lit(STATEMENT), F.lit(0)))
-    statements = files.select("path", F.explode(F.array_distinct(lines)).alias("text"))
+    statements = _statements(files)
     found = statements.join(_dealt(match_statements(statements, least)), "text")
-    own = found.filter(F.col("path").isNotNull()).groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("best"))
+    best = F.max(F.struct(_fuller(F.col("licence")), "cosine", "licence")).alias("best")
+    own = found.filter(F.col("path").isNotNull()).groupBy("path").agg(best)
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     holders = (
         own.filter(F.col("path").rlike(LICENCE_FILE))
