@@ -1,11 +1,12 @@
 """Toxicity of documents by a weighted finite-state grammar over clauses.
 
-Words fall into classes: insults, threats, targets (whom a clause is about),
-negations and verbs of reported speech. Small transducers read the classes of a
-clause, one each for negation, reported speech and targets; composed, they are
-one machine whose output weighs every insult or threat by what came before it:
-less if negated or quoted, more if aimed at somebody. A document's score comes
-from the weights of its matched clauses.
+Words fall into classes, such as insults, verbs of violence, targets (whom a
+clause is about), negations and verbs of reported speech. Small transducers read
+the classes of a clause; composed, they are one machine. An insult weighs more if
+a target stands before or after it. A verb of violence is a threat only if a
+person is its object: "kill you", not "kill the process". Both weigh less if
+negated or quoted. A document's score comes from the weights of its matched
+clauses.
 
 Words of insult are learned: stems that labelled toxic documents hold far more
 often than others, in any language. The other classes are short closed lists.
@@ -14,7 +15,7 @@ often than others, in any language. The other classes are short closed lists.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -34,13 +35,28 @@ STEM_BYTES = (5, 6, 7)
 # explains that: the least likelihood ratio statistic.
 LEAST_RATIO = 8.0
 LEAST_EVIDENCE = 25.0
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, POINTER, OBJECT, PERSON, ARTICLE, OUT, PASSIVE, HARMED, ENCLOSED = range(14)
 WORDS = {
-    THREAT: "kill hurt beat destroy punch shoot stab töten umbringen schlagen matar golpear tuer frapper",
-    TARGET: "you your he she they him her them this that du ihr er sie tu vous il elle ils usted él ella ellos",
-    NEGATION: "not no never isn't aren't wasn't nicht kein keine nie pas jamais ni nunca",
+    THREAT: "kill kills killing hurts hurting beats beating destroy destroys destroying punch punches punching shoot shoots shooting stab stabs stabbing "
+    "murder murders murdering töten töte tötest tötet umbringen umbringe umbringt schlagen schlage schlägst schlägt matar mato mata matas matan mataré matará "
+    "matando golpear golpeo golpea golpearé tuer tue tues tuent tuerai tuera frapper frappe frappes frapperai",
+    # Past forms are also passive: "you will be killed".
+    HARMED: "killed hurt beat beaten destroyed punched shot stabbed murdered getötet umgebracht geschlagen matado golpeado tué tuée tués frappé frappée",
+    # Spanish verbs that end in their object.
+    ENCLOSED: "matarte matarlo matarla matarlos matarlas mataros golpearte golpearlo golpearla golpearlos golpearlas",
+    TARGET: "you he she they him her them du er sie tu vous il elle ils usted él ella ellos",
+    POINTER: "your his their this that ihr",
+    # Pronouns that are objects also before a verb.
+    OBJECT: "dich dir euch ihn te os",
+    PERSON: "everyone everybody anyone people family mother father parents wife husband children kids son daughter brother sister yourself himself herself themselves",
+    ARTICLE: "the a an der die das den ein eine einen le la les un une el los las una",
+    OUT: "out",
+    PASSIVE: "be been being get gets getting wirst wird werdet être ser",
+    NEGATION: "not no never isn't aren't wasn't won't don't doesn't didn't wouldn't can't nicht kein keine nie pas jamais ni nunca",
     REPORT: "said says called wrote quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
+VERBS = (THREAT, HARMED, ENCLOSED)
+THREAT_WEIGHT = 0.75
 CLAUSE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;\n", np.uint8))
 
 
@@ -48,7 +64,7 @@ CLAUSE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;\n", np.uint8))
 class Transducer:
     """``moves`` maps (state, word class) to the next state; all else goes to ``rest`` of the state.
 
-    ``weight`` is what an insult or threat read in a state is multiplied with.
+    ``weight`` is what an insult or verb of violence read in a state is multiplied with.
     """
 
     moves: dict[tuple[int, int], int]
@@ -59,16 +75,31 @@ class Transducer:
 # A negation reaches the three words after it, a verb of speech and a target the rest of the clause.
 NEGATED = Transducer({(s, NEGATION): 3 for s in range(4)}, (0, 0, 1, 2), (1.0, 0.4, 0.4, 0.4))
 REPORTED = Transducer({(0, REPORT): 1}, (0, 1), (1.0, 0.6))
-AIMED = Transducer({(0, TARGET): 1}, (0, 1), (1.0, 1.5))
+AIMED = Transducer({(0, TARGET): 1, (0, POINTER): 1, (0, OBJECT): 1}, (0, 1), (1.0, 1.5))
+# A verb of violence looks for its object in the four words after it (states 4 to 1). After an article only
+# a noun for persons counts, within two words (11, 10, then 5), but "beat the dust out of you" has two objects. A target (6) may suffer the verb in the passive (8, 7); an object may stand before it (9).
+THREATENED = Transducer(
+    {(s, k): 4 for s in range(12) for k in (THREAT, HARMED)}
+    | {(s, k): 11 for s in range(1, 5) for k in (ARTICLE, POINTER)}
+    | {(s, OUT): 4 for s in (5, 10, 11)}
+    | {(s, k): 6 for s in range(12) for k in (TARGET, PERSON)}
+    | {(s, PASSIVE): 8 for s in (6, 7, 8)}
+    | {(s, OBJECT): 9 for s in range(12)},
+    (0, 0, 1, 2, 3, 5, 6, 6, 7, 9, 5, 10),
+    (1.0,) * 12,
+)
+# Where a threat is complete: (state, class read).
+THREATS = np.zeros((12, 14))
+THREATS[1:5, [TARGET, PERSON, OBJECT]] = THREATS[10:12, PERSON] = THREATS[7:9, HARMED] = THREATS[9, [THREAT, HARMED]] = THREATS[:, ENCLOSED] = THREAT_WEIGHT
 
 
 def composed(machines: Sequence[Transducer]) -> tuple[np.ndarray, np.ndarray]:
     """One machine that runs all at once: next state for (state, class), and the weight of each state."""
     states = list(product(*(range(len(m.rest)) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
-    step = np.zeros((len(states), 6), np.int64)
+    step = np.zeros((len(states), 14), np.int64)
     for s in states:
-        for word in range(6):
+        for word in range(14):
             step[number[s], word] = number[tuple(m.moves.get((x, word), m.rest[x]) for m, x in zip(machines, s, strict=True))]
     return step, np.array([np.prod([m.weight[x] for m, x in zip(machines, s, strict=True)]) for s in states])
 
@@ -125,28 +156,36 @@ def clause_scores(texts: pa.Array, grammar: Grammar) -> np.ndarray:
         insult = np.maximum(insult, _lookup(grammar.stems, grammar.stem_weights, h))
     kind = _lookup(grammar.closed, grammar.closed_class, h)
     kind[insult > 0] = INSULT
-    weight = np.where(kind == THREAT, 0.5, insult)
-    if not weight.any():
+    verb = np.isin(kind, VERBS)
+    if not (insult.any() or verb.any()):
         return out
     clause = np.concatenate(([0], np.cumsum(CLAUSE_ENDS[data])))[begins]
     row = np.searchsorted(bounds, begins, "right") - 1
     clause += row
     first = np.flatnonzero(np.append(True, np.diff(clause) != 0))
     length = np.diff(np.append(first, len(clause)))
-    matched = np.logical_or.reduceat(weight > 0, first)
+    matched = np.logical_or.reduceat((insult > 0) | verb, first)
     first, length = first[matched], length[matched]
-    step, factor = composed((NEGATED, REPORTED, AIMED))
+    step, factor = composed((NEGATED, REPORTED, AIMED, THREATENED))
+    _, unaimed = composed((NEGATED, REPORTED, replace(AIMED, weight=(1.0, 1.0)), THREATENED))
     order = np.argsort(-length, kind="stable")
     first, length = first[order], length[order]
     state, total = np.zeros(len(first), np.int64), np.zeros(len(first))
+    # What a target still to come adds to the insults before it, and the weight of the last verb where it stood.
+    waiting, held = np.zeros(len(first)), np.zeros(len(first))
     for k in range(length[0]):
         live = int(np.searchsorted(-length, -k))
-        at = first[:live] + k
-        total[:live] += weight[at] * factor[state[:live]]
-        state[:live] = step[state[:live], kind[at]]
+        at, now = first[:live] + k, state[:live]
+        word = kind[at]
+        held[:live] = np.where(verb[at], unaimed[now], held[:live])
+        aimed = np.isin(word, (TARGET, OBJECT))
+        total[:live] += insult[at] * factor[now] + THREATS[now % len(THREATS), word] * held[:live] + aimed * waiting[:live]
+        loose = factor[now] == unaimed[now]
+        waiting[:live] = np.where(aimed, 0, waiting[:live] + loose * insult[at] * unaimed[now] * (AIMED.weight[1] - 1))
+        state[:live] = step[now, word]
     np.add.at(out[:, 0], row[first], total)
     np.maximum.at(out[:, 1], row[first], total)
-    np.add.at(out[:, 2], row[first], 1)
+    np.add.at(out[:, 2], row[first], total > 0)
     return out
 
 
