@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
@@ -31,6 +31,8 @@ _QUOTE_FIELDS = StructType([f for f in RAW_QUOTES.fields if f.name != "quote_fil
 def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw quote lines of one or many CSV files, tagged with their file name.
 
+    A file written in parts is a folder ``quote_file=NAME``; its lines get that name.
+
     Every field stays text; parsing happens in the quote loader so that bad
     lines can be counted and dropped in one place.
     """
@@ -40,8 +42,14 @@ def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    # Spark gives the name as in a URL, where only a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+    def decoded(name: Column) -> Column:
+        """Spark gives names as in a URL, where only a plus sign stands for itself."""
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("_metadata.file_path", r"/quote_file=([^/]+)/[^/]*$", 1)
+    # Names of such folders are encoded once more.
+    name = F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.col("_metadata.file_name")))
     return df.select(name.alias("quote_file"), *_QUOTE_FIELDS.names)
 
 

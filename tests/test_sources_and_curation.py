@@ -129,3 +129,12 @@ def test_load_jobs_write_typed_tables(spark, sf_tiny):
     quotes = ingest.load_quotes(spark, sf_tiny, out + "/quotes")
     assert quotes.filter(F.col("date").isNull()).count() == 0
     assert any(name.startswith("company=") for name in os.listdir(out + "/quotes"))
+
+
+def test_quote_files_written_in_parts_keep_their_name(spark):
+    folder = tempfile.mkdtemp(prefix="quote-parts-") + "/quotes"
+    names = ["a.csv", "z +%41.csv", "007"]
+    rows = [(n, "2013/01/02", "1", "2", "3", "4", "5") for n in names for _ in range(4)]
+    lines = spark.createDataFrame(rows, "quote_file string, date string, close string, volume string, open string, high string, low string")
+    lines.repartition(3).write.partitionBy("quote_file").csv(folder, header=True)
+    assert sorted(tuple(r) for r in raw.read_quote_csv(spark, folder).collect()) == sorted(rows)
