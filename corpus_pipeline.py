@@ -13,16 +13,12 @@ from ratingtide.llm import fingerprints, language, passages, pieces, secrets
 from ratingtide.llm.queries import fold, table
 from ratingtide.session import stored
 
-# A document must be in its likeliest language with at least this probability.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those no language fits; texts decide, labels only train."""
+    """Drop documents without letters to tell a language by; texts decide, labels only train."""
     model = language.train(docs.filter(fold(5) != 0))
     found = language.identify(docs, model)
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(*docs.columns)
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
