@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingtide.llm import fingerprints, language, passages, personal, pieces, quality, secrets, toxicity, vectors
+from ratingtide.llm import fingerprints, language, passages, personal, pieces, quality, secrets, toxicity, vectors, whitening
 from ratingtide.sources.tables import table_path
 
 
@@ -89,3 +89,9 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
     digest = F.sha2(secrets.joined_spans(base).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, secrets.joined_spans(F.col("personal")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the 16 directions of largest variance; ``deviation`` is null where a long cannot hold it."""
+    found = whitening.whiten(table(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
