@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingtide.llm import fingerprints, language, passages, personal, pieces, quality, secrets, toxicity, vectors, whitening
+from ratingtide.llm import fingerprints, language, passages, personal, pieces, quality, repeats, secrets, toxicity, vectors, whitening
 from ratingtide.sources.tables import table_path
 
 
@@ -95,3 +95,9 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding on the 16 directions of largest variance; ``deviation`` is null where a long cannot hold it."""
     found = whitening.whiten(table(spark, base_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of words, how many lie in passages that stand elsewhere too, and a digest of the rest."""
+    found = repeats.without_repeats(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -16,7 +16,7 @@ def outcome(turns: list[tuple[str, str | None]], audit: str) -> tuple[int, str]
     """Cost and role initials of an edit script that ``cheapest_edits`` may choose; None if it is no repair."""
     at, cost, roles = 0, 0, ""
     for letter in audit:
-        follows = {"": "u", "s": "u", "u": "a", "a": "u"}[roles[-1:]]
+        follows = {"": "u", "s": "u", "u": "a", "a": "u"}.get(roles[-1:], "")
         if letter == "I":
             roles, cost = roles + follows, cost + 5
             continue
