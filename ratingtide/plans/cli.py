@@ -6,7 +6,7 @@
 Only the options a job takes are passed to it. The result is written in the
 form its readers expect (see ``WRITERS``); other jobs write JSON lines. Load
 jobs write their table to ``--output`` themselves, and read raw files with
-``--source`` and ``--format``. Streaming jobs resume from their ``--run-dir``.
+``--source`` and ``--format``; ``load_raw_files`` takes several with ``--raw``. Streaming jobs resume from their ``--run-dir``.
 Run it with ``spark-submit`` on a cluster; the session's own settings apply.
 """
 
@@ -40,6 +40,15 @@ WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
 }
 
 
+def _raw_source(given: str) -> tuple[str, tuple[str, str]]:
+    """``NAME=FORMAT:LOCATION`` as a source's name, location and format."""
+    name, named, rest = given.partition("=")
+    fmt, placed, location = rest.partition(":")
+    if not (named and placed and location):
+        raise argparse.ArgumentTypeError(f"{given!r} is not NAME=FORMAT:LOCATION")
+    return name, (location, fmt)
+
+
 def _parse(argv: Sequence[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="ratingtide", description="Run a named ratingtide job.")
     p.add_argument("job", choices=sorted(JOBS))
@@ -47,6 +56,10 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("--output", help="folder to write the result to")
     p.add_argument("--source", help="raw input of a load job, if not its table in --data")
     p.add_argument("--format", dest="fmt", help="format of --source: parquet, json, csv, pairs or texts")
+    p.add_argument(
+        "--raw", dest="sources", action="append", type=_raw_source, metavar="NAME=FORMAT:LOCATION",
+        help="raw input of load_raw_files, once for each source, such as books=texts:/data/books",
+    )
     p.add_argument("--run-dir", help="folder in which a streaming job keeps its progress and result")
     p.add_argument("--company")
     p.add_argument("--companies", help="comma-separated company names")
@@ -70,6 +83,8 @@ def job_arguments(job: Callable[..., DataFrame], args: argparse.Namespace) -> di
     given = {k: v for k, v in vars(args).items() if v is not None}
     if "companies" in given:
         given["companies"] = [c.strip() for c in given["companies"].split(",") if c.strip()]
+    if "sources" in given:
+        given["sources"] = dict(given["sources"])
     names = set(accepted)
     if any(p.kind is inspect.Parameter.VAR_KEYWORD for p in accepted.values()):
         names |= {"begin", "end"}

@@ -20,7 +20,7 @@ from ratingtide.operators.market import parse_quote_lines
 from ratingtide.schemas import NUMBER_BATCHES, PRODUCTS, QUOTES, REVIEWS, TABLES, TWEETS
 from ratingtide.session import new_run_dir
 from ratingtide.sources import raw
-from ratingtide.sources.sinks import write_table
+from ratingtide.sources.sinks import write_json_lines, write_table
 from ratingtide.sources.tables import read_table, table_path
 
 
@@ -175,22 +175,32 @@ RAW_SOURCES = {
 }
 
 
+def _records(spark: SparkSession, path: str, fmt: str, rows: DataFrame) -> int:
+    """Records as the raw files hold them: lines, or files where a file is one text."""
+    if fmt == "texts":
+        return raw.count_text_files(spark, path)
+    return (spark.read.text(path) if fmt in ("json", "pairs") else rows).count()
+
+
 def load_raw_files(
     spark: SparkSession, base_dir: str, sources: dict[str, tuple[str, str]], output: str | None = None
 ) -> DataFrame:
     """Load raw files into one typed table each and compare every table with its files.
 
-    ``sources`` gives each source of ``RAW_SOURCES`` its location and format.
+    ``sources`` gives each source of ``RAW_SOURCES`` its location and format;
+    the companies are the table in ``base_dir``.
     Quote lines without a readable date, or of a file that no company names, go
-    to ``rejected_quotes`` with their file name. Returns one row per source:
-    ``source, records, loaded, rejected, characters``.
+    to ``rejected_quotes`` with their file name. Returns one row per source,
+    also written to ``report``: ``source, records, loaded, rejected, characters``.
     """
     out = _out(spark, "raw_files", output)
     report = []
+    if unknown := sources.keys() - RAW_SOURCES.keys():
+        raise ValueError(f"unknown sources {', '.join(sorted(unknown))}; there are {', '.join(RAW_SOURCES)}")
     for source, (path, fmt) in sources.items():
         name, counted = RAW_SOURCES[source]
         rows = read_source(spark, base_dir, name, path, fmt)
-        records = (spark.read.text(path) if fmt in ("json", "pairs") else rows).count()
+        records = _records(spark, path, fmt, rows)
         rejected = 0
         if name == "quotes":
             rows, bad = faults.split_quotes(rows, read_table(spark, base_dir, "companies"))
@@ -201,7 +211,9 @@ def load_raw_files(
         characters = F.coalesce(F.sum(F.length(counted)), F.lit(0)) if counted else F.lit(None)
         loaded = spark.read.schema(rows.schema).parquet(f"{out}/{source}").agg(F.count(F.lit(1)), characters).first()
         report.append((source, records, loaded[0], rejected, loaded[1]))
-    return spark.createDataFrame(report, "source string, records bigint, loaded bigint, rejected bigint, characters bigint")
+    found = spark.createDataFrame(report, "source string, records bigint, loaded bigint, rejected bigint, characters bigint")
+    write_json_lines(found, f"{out}/report")
+    return found
 
 
 INPUT_FAULTS_REPORT_SQL = """

@@ -82,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_book_pages": ingest.load_book_pages,
     "load_number_batches": ingest.load_number_batches,
     "dedupe_reviews": ingest.dedupe_reviews,
+    "load_raw_files": ingest.load_raw_files,
     "input_faults_report": ingest.input_faults_report,
     # streams
     "load_tweets": streams.load_tweets,

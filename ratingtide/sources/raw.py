@@ -53,18 +53,30 @@ def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(name.alias("quote_file"), *_QUOTE_FIELDS.names)
 
 
+def _file_name(path: str) -> str:
+    """A listed path as rows give it: with one slash after the scheme of local files."""
+    return re.sub("^file:/+", "file:/", path)
+
+
+def count_text_files(spark: SparkSession, path: str) -> int:
+    """How many files a folder of texts holds, empty ones too; none is read."""
+    return len(spark.read.text(path, wholetext=True).inputFiles())
+
+
 def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
     """A folder of text files as one ``(doc_id, text)`` row per file.
 
-    ``doc_id`` is the file's path as a URL. Spark skips files of zero bytes when it
-    reads; those are found in its file list and have an empty text.
+    ``doc_id`` is the file's path as a URL. Spark leaves out files of zero bytes
+    when it reads. Those are the files it lists but has no size of, and they get
+    an empty text; no text is read for that.
     """
     files = spark.read.text(path, wholetext=True)
     texts = files.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text"))
-    # The list writes local paths with three slashes, the rows with one.
-    names = [(re.sub("^file:/+", "file:/", name),) for name in files.inputFiles()]
-    listed = spark.createDataFrame(names, "doc_id string")
-    return texts.unionByName(listed.join(texts.select("doc_id"), "doc_id", "left_anti").withColumn("text", F.lit("")))
+    sized = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path"))
+    empty = {_file_name(name) for name in files.inputFiles()} - {_file_name(row[0]) for row in sized.toLocalIterator()}
+    if not empty:
+        return texts
+    return texts.unionByName(spark.createDataFrame([(name, "") for name in sorted(empty)], "doc_id string, text string"))
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: DataType) -> DataFrame:

@@ -7,8 +7,13 @@ the whole result through one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +69,34 @@ def write_company_files(
     """
     in_order = df.repartition("company").sortWithinPartitions("company", *order)
     in_order.write.mode(mode).partitionBy("company").options(header=header, sep=sep).csv(path)
+
+
+def write_whole_texts(df: DataFrame, path: str) -> None:
+    """One text file per distinct ``name`` in ``path``, holding the ``text`` of all its rows and nothing between them.
+
+    Rows follow each other in any order; a null text adds nothing. One task
+    writes a file, piece by piece, so a file may be larger than memory. ``path``
+    is a folder that every executor can reach: an absolute path, or a URI of a
+    store that Arrow opens (``file``, ``hdfs``, ``s3``, ``gs``). A file gets its
+    name when it is complete, so a task that is run again leaves no part of one.
+    """
+    if df.filter(F.col("name").isNull()).limit(1).count():
+        raise ValueError("every text needs a name")
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = pafs.FileSystem.from_uri(path)
+        store.create_dir(folder, recursive=True)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        written = 0
+        for name, parts in groupby(rows, itemgetter(0)):
+            # Readers pass over names that begin with an underscore.
+            draft = f"{folder}/_{uuid.uuid4().hex}"
+            with store.open_output_stream(draft) as out:
+                for _, text in parts:
+                    out.write((text or "").encode())
+            store.move(draft, f"{folder}/{name}")
+            written += 1
+        yield pa.RecordBatch.from_pydict({"files": pa.array([written], pa.int64())})
+
+    by_name = df.select("name", "text").repartition("name").sortWithinPartitions("name")
+    by_name.mapInArrow(write, "files long").agg(F.sum("files")).collect()

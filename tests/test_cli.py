@@ -47,3 +47,20 @@ def test_reviews_as_json_lines_and_changes_as_headerless_csv(spark, sf_tiny):
     expected = market.rating_stock_pct_change(spark, sf_tiny).count()
     assert len(rows) == expected
     assert all(r[0] != "date" for r in rows)
+
+
+def test_several_raw_sources_in_one_command(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="cli-")
+    os.mkdir(f"{folder}/books")
+    for name, body in {"books/a.txt": "one\ntwo", "books/b.txt": "", "batches.json": "[7, [1, 2]]\n"}.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(body)
+    main(["load_raw_files", "--data", sf_tiny, "--raw", f"books=texts:{folder}/books",
+          "--raw", f"number_batches=pairs:{folder}/batches.json", "--output", f"{folder}/out"])
+    report = spark.read.json(f"{folder}/out/report").collect()
+    assert {(r.source, r.records, r.loaded) for r in report} == {("books", 2, 2), ("number_batches", 1, 1)}
+    assert spark.read.parquet(f"{folder}/out/books").count() == 2
+    with pytest.raises(SystemExit):
+        main(["load_raw_files", "--data", sf_tiny, "--raw", "books"])
+    with pytest.raises(ValueError):
+        main(["load_raw_files", "--data", sf_tiny, "--raw", f"maps=texts:{folder}/books"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+
+import pytest
 from urllib.parse import unquote
 
 from pyspark.sql import functions as F
@@ -82,6 +84,20 @@ def test_whole_text_files(spark):
     assert docs == {"a b+%.txt": "one\ntwo", "b.txt": "three", "c d+%.txt": ""}
 
 
+def test_texts_written_whole_read_back_the_same(spark):
+    """All rows of a name become one file with nothing between them, however many rows there are."""
+    out = _tmp() + "/books"
+    rows = [("a.txt", "Été\r\n"), ("b.txt", None), ("c d.txt", ""), ("c d.txt", "end")] + [("long.txt", f"{i % 10}\n") for i in range(20_001)]
+    sinks.write_whole_texts(spark.createDataFrame(rows, "name string, text string").repartition(6), out)
+    docs = {unquote(os.path.basename(r.doc_id)): r.text for r in raw.read_whole_texts(spark, out).collect()}
+    long = docs.pop("long.txt")
+    assert docs == {"a.txt": "Été\r\n", "b.txt": "", "c d.txt": "end"}
+    assert len(long) == 2 * 20_001 and sorted(long.split()) == sorted(str(i % 10) for i in range(20_001))
+    assert raw.count_text_files(spark, out) == len(os.listdir(out)) == 4
+    with pytest.raises(ValueError):
+        sinks.write_whole_texts(spark.createDataFrame([(None, "x")], "name string, text string"), out)
+
+
 def test_delimited_and_per_company_writers(spark):
     df = spark.createDataFrame([("acme", 1.5), ("zeta", 2.0)], "company string, close double")
     out = _tmp()
