@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratingtide.operators import catalog as ops
 from ratingtide.operators import graph, profile
+from ratingtide.operators.bundles import baskets, frequent_bundles
+from ratingtide.operators.spelling import misspelt_names
 from ratingtide.plans.common import table
 
 
@@ -138,3 +140,28 @@ def review_key_skew(spark: SparkSession, base_dir: str, key: str = "asin") -> Da
     if key not in ("asin", "reviewerID"):
         raise ValueError("key must be 'asin' or 'reviewerID'")
     return profile.key_skew(table(spark, base_dir, "reviews"), key)
+
+
+def company_products_misspelt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of catalogue titles that misspell a listed company by one edit, which company jobs miss: ``asin, word, company``."""
+    return misspelt_names(_products(spark, base_dir), table(spark, base_dir, "companies"))
+
+
+CO_PURCHASE_BUNDLES_SQL = """
+WITH RECURSIVE b AS (
+  SELECT DISTINCT asin, item FROM (SELECT asin, unnest(related.also_bought) AS item FROM products) WHERE item IS NOT NULL),
+single AS (
+  SELECT item, list(asin) AS held FROM b GROUP BY item
+  HAVING count(*) >= 3 AND count(*) >= 0.02 * (SELECT count(DISTINCT asin) FROM b)),
+sets AS (
+  SELECT [item] AS products, held FROM single
+  UNION ALL
+  SELECT list_append(products, item), list_intersect(sets.held, single.held) FROM sets JOIN single ON item > products[-1]
+  WHERE len(list_intersect(sets.held, single.held)) >= greatest(3, 0.02 * (SELECT count(DISTINCT asin) FROM b)))
+SELECT products, CAST(len(held) AS BIGINT) AS baskets FROM sets WHERE len(products) > 1
+"""
+
+
+def co_purchase_bundles(spark: SparkSession, base_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Sets of two or more products that lie together in at least 3 and a share ``min_share`` of all co-purchase lists."""
+    return frequent_bundles(baskets(_products(spark, base_dir)), min_share)

@@ -60,6 +60,8 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
         "--raw", dest="sources", action="append", type=_raw_source, metavar="NAME=FORMAT:LOCATION",
         help="raw input of load_raw_files, once for each source, such as books=texts:/data/books",
     )
+    p.add_argument("--phrase", dest="phrases", action="append", help="phrase to search for; may be given several times")
+    p.add_argument("--index", help="folder of an index that a search answers from")
     p.add_argument("--run-dir", help="folder in which a streaming job keeps its progress and result")
     p.add_argument("--company")
     p.add_argument("--companies", help="comma-separated company names")
@@ -71,6 +73,8 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("--fraction", type=float)
     p.add_argument("--seed", type=int)
     p.add_argument("--threshold", type=int)
+    p.add_argument("--pause", type=int, help="longest pause within a session, in seconds")
+    p.add_argument("--min-share", type=float, help="least share of all co-purchase lists that a bundle is in")
     p.add_argument("--category")
     p.add_argument("--width", type=int)
     p.add_argument("--show", action="store_true", help="also print up to 20 result rows")

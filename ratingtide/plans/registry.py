@@ -25,6 +25,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "avg_rating_by_review_time": reviews.avg_rating_by_review_time,
     "reviewer_activity_skew": reviews.reviewer_activity_skew,
     "distinct_reviewers_approx": reviews.distinct_reviewers_approx,
+    "reviewer_sessions": reviews.reviewer_sessions,
     # share prices
     "stock_history": market.stock_history,
     "avg_close": market.avg_close,
@@ -42,6 +43,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_trading_day_panel": panel.company_trading_day_panel,
     "rating_leads_close": panel.rating_leads_close,
     "company_series_files": panel.company_series_files,
+    "rating_change_points": panel.rating_change_points,
+    "rating_cube": panel.rating_cube,
     # texts
     "word_count": text.word_count,
     "top_words": text.top_words,
@@ -51,6 +54,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "common_words": text.common_words,
     "book_vocabulary_stats": text.book_vocabulary_stats,
     "review_top_words_by_rating": text.review_top_words_by_rating,
+    "index_book_words": text.index_book_words,
+    "book_phrase_search": text.book_phrase_search,
     # tweets
     "top_hashtags": social.top_hashtags,
     "frequent_hashtags": social.frequent_hashtags,
@@ -71,6 +76,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "category_ratings": catalog.category_ratings,
     "co_purchase_components": catalog.co_purchase_components,
     "review_key_skew": catalog.review_key_skew,
+    "company_products_misspelt": catalog.company_products_misspelt,
+    "co_purchase_bundles": catalog.co_purchase_bundles,
     # integer batches
     "global_max": numeric.global_max,
     "global_sort": numeric.global_sort,

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.operators import reviews as ops
+from ratingtide.operators import sessions
 from ratingtide.operators.deadline import sum_within
 from ratingtide.operators.joins import has_at_most
 from ratingtide.operators.market import company_matches
+from ratingtide.operators.sessions import WEEK
 from ratingtide.plans.common import (
     COUNT_FLOOR,
     DEFAULT_BEGIN,
@@ -410,3 +412,18 @@ def distinct_reviewers_approx(
         "company", F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers")
     )
 
+
+
+REVIEWER_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM reviews),
+gaps AS (SELECT *, unixReviewTime - lag(unixReviewTime) OVER (PARTITION BY reviewerID ORDER BY unixReviewTime) > 604800 AS opens FROM r),
+s AS (SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END) OVER (PARTITION BY reviewerID ORDER BY unixReviewTime) AS session FROM gaps)
+SELECT reviewerID, min({_UTC_DAY}) AS first_date, max({_UTC_DAY}) AS last_date, count(*) AS reviews,
+       count(DISTINCT asin) AS products, avg(overall) AS avg_rating
+FROM s GROUP BY reviewerID, session
+"""
+
+
+def reviewer_sessions(spark: SparkSession, base_dir: str, pause: int = WEEK) -> DataFrame:
+    """Bursts of reviewing: runs of one reviewer's reviews, each at most ``pause`` seconds after the one before."""
+    return sessions.reviewer_sessions(table(spark, base_dir, "reviews"), pause)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.functions.text import tokens
+from ratingtide.operators import phrases as phrase_index
 from ratingtide.operators import text as ops
 from ratingtide.operators.ranking import top_k_per_group
 from ratingtide.plans.common import table
+from ratingtide.session import new_run_dir
 
 # Tokens in SQL: runs of characters outside the Unicode White_Space set, listed out.
 _TOKEN_RE = r"[^\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
@@ -107,3 +111,37 @@ def review_top_words_by_rating(spark: SparkSession, base_dir: str, k: int = 20)
 def book_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each book apart: ``title, position, word, score``."""
     return ops.keywords(book_corpus(spark, base_dir), k).withColumnRenamed("doc_id", "title")
+
+
+SEARCHED_PHRASES = ("of the", "and the", "the battery", "one of the")
+
+BOOK_PHRASE_SEARCH_SQL = f"""
+WITH pages AS (
+  SELECT title, list_filter(list_transform(regexp_extract_all(text, '{_TOKEN_RE}'),
+           lambda w: lower(regexp_replace(w, '\\P{{L}}', '', 'g'))), lambda w: w <> '') AS words FROM book_pages),
+phrases AS (SELECT phrase, string_split(phrase, ' ') AS parts FROM (SELECT unnest({list(SEARCHED_PHRASES)}) AS phrase)),
+hits AS (
+  SELECT phrase, title,
+         len(list_filter(range(1, len(words) + 1), lambda i: words[i:i + len(parts) - 1] = parts)) AS n FROM pages, phrases)
+SELECT phrase, title, count(*) AS pages, CAST(sum(n) AS BIGINT) AS occurrences FROM hits WHERE n > 0 GROUP BY phrase, title
+"""
+
+
+def index_book_words(spark: SparkSession, base_dir: str, output: str) -> DataFrame:
+    """Write the index of word positions that ``book_phrase_search`` answers from; returns it."""
+    phrase_index.write_word_positions(book_corpus(spark, base_dir), output)
+    return spark.read.schema(phrase_index.INDEX).parquet(output)
+
+
+def book_phrase_search(
+    spark: SparkSession, base_dir: str, phrases: Sequence[str] = SEARCHED_PHRASES, index: str | None = None
+) -> DataFrame:
+    """Pages and occurrences of each phrase per book: ``phrase, title, pages, occurrences``.
+
+    ``index`` names the folder of an index written before, and then no text is
+    read. Otherwise one is written to the shared work folder first.
+    """
+    if index is None:
+        index = new_run_dir(spark, "book_words")
+        index_book_words(spark, base_dir, index)
+    return phrase_index.find_phrases(spark, index, phrases).withColumnRenamed("doc_id", "title")
