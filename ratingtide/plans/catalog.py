@@ -9,6 +9,7 @@ from ratingtide.operators import catalog as ops
 from ratingtide.operators import graph, profile
 from ratingtide.operators.bundles import baskets, frequent_bundles
 from ratingtide.operators.spelling import misspelt_names
+from ratingtide.operators.triangles import triangle_counts
 from ratingtide.plans.common import table
 
 
@@ -165,3 +166,19 @@ SELECT products, CAST(len(held) AS BIGINT) AS baskets FROM sets WHERE len(produc
 def co_purchase_bundles(spark: SparkSession, base_dir: str, min_share: float = 0.02) -> DataFrame:
     """Sets of two or more products that lie together in at least 3 and a share ``min_share`` of all co-purchase lists."""
     return frequent_bundles(baskets(_products(spark, base_dir)), min_share)
+
+
+CO_PURCHASE_TRIANGLES_SQL = """
+WITH l AS (SELECT asin AS a, unnest(related.also_bought) AS b FROM products),
+e AS (SELECT a, b FROM l WHERE a <> b UNION SELECT b, a FROM l WHERE a <> b),
+n AS (SELECT a AS asin, count(*) AS links FROM e GROUP BY a),
+t AS (SELECT x.a AS asin, count(*) // 2 AS triangles FROM e x JOIN e y ON x.b = y.a JOIN e z ON y.b = z.a AND z.b = x.a GROUP BY x.a)
+SELECT n.asin, links, CAST(coalesce(triangles, 0) AS BIGINT) AS triangles,
+       CASE WHEN links > 1 THEN 2.0 * coalesce(triangles, 0) / (links * (links - 1)) END AS clustering
+FROM n LEFT JOIN t ON n.asin = t.asin
+"""
+
+
+def co_purchase_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the products bought together with a product are also bought with each other."""
+    return triangle_counts(graph.co_purchase_edges(_products(spark, base_dir))).withColumnRenamed("id", "asin")

@@ -62,6 +62,7 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     )
     p.add_argument("--phrase", dest="phrases", action="append", help="phrase to search for; may be given several times")
     p.add_argument("--index", help="folder of an index that a search answers from")
+    p.add_argument("--summaries", help="folder of daily hashtag summaries to answer from")
     p.add_argument("--run-dir", help="folder in which a streaming job keeps its progress and result")
     p.add_argument("--company")
     p.add_argument("--companies", help="comma-separated company names")

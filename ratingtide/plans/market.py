@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingtide.operators import market as ops
+from ratingtide.operators.bootstrap import correlation_intervals
 from ratingtide.operators.reviews import few, in_window, listings_per_asin, matching_products
 from ratingtide.plans.common import (
     DEFAULT_BEGIN,
@@ -24,6 +25,7 @@ from ratingtide.plans.common import (
     table,
 )
 from ratingtide.plans.reviews import _R_IN_WINDOW, _UTC_DAY, _pairs_sql
+from ratingtide.session import stored
 
 # SQL fragments: typed quote lines of one company or of the six default companies.
 _QUOTE_FIELDS = """CAST(try_strptime(q.date, '%Y/%m/%d') AS DATE) AS date,
@@ -322,6 +324,23 @@ def rating_close_correlation(
     return ops.correlation_by_company(series, companies, spark)
 
 
+def rating_close_confidence(
+    spark: SparkSession,
+    base_dir: str,
+    companies: Sequence[str] = DEFAULT_COMPANIES,
+    begin: int = DEFAULT_BEGIN,
+    end: int = DEFAULT_END,
+    seed: int = 0,
+) -> DataFrame:
+    """The correlation of each company's ratings with its close, and the 95 % interval it may well lie in.
+
+    ``low`` and ``high`` are null under 30 days and where there is no correlation.
+    """
+    series = stored(multi_company_series(spark, base_dir, companies, begin, end), "rating_close")
+    found = ops.correlation_by_company(series, companies, spark)
+    return found.join(correlation_intervals(series, seed), "company", "left")
+
+
 COMPANY_RATING_VOLATILITY_SQL = f"""
 WITH {_NAMES}, series AS ({MULTI_COMPANY_SERIES_SQL}),
 per_date AS (

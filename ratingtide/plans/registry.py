@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "multi_company_by_year_month": market.multi_company_by_year_month,
     "multi_company_by_10days": market.multi_company_by_10days,
     "rating_close_correlation": market.rating_close_correlation,
+    "rating_close_confidence": market.rating_close_confidence,
     "company_scorecard": market.company_scorecard,
     "company_quote_coverage": market.company_quote_coverage,
     "company_monthly_ratings": market.company_monthly_ratings,
@@ -64,6 +65,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "hashtag_distinct_users_approx": social.hashtag_distinct_users_approx,
     "brand_mentions_in_tweets": social.brand_mentions_in_tweets,
     "hashtag_key_skew": social.hashtag_key_skew,
+    "summarise_hashtags": social.summarise_hashtags,
+    "hashtag_heavy_hitters": social.hashtag_heavy_hitters,
     # catalogue
     "co_purchase_counts": catalog.co_purchase_counts,
     "most_co_purchased_product": catalog.most_co_purchased_product,
@@ -78,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "review_key_skew": catalog.review_key_skew,
     "company_products_misspelt": catalog.company_products_misspelt,
     "co_purchase_bundles": catalog.co_purchase_bundles,
+    "co_purchase_triangles": catalog.co_purchase_triangles,
     # integer batches
     "global_max": numeric.global_max,
     "global_sort": numeric.global_sort,
@@ -97,6 +101,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "streaming_company_daily_rating": streams.streaming_company_daily_rating,
     "trending_hashtags_hourly_stream": streams.trending_hashtags_hourly_stream,
     "user_tweet_counts_stream": streams.user_tweet_counts_stream,
+    "tweets_before_reviews_stream": streams.tweets_before_reviews_stream,
     # learning
     "rating_from_review_text": learn.rating_from_review_text,
     "product_recommender": learn.product_recommender,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingtide.operators import profile
+from ratingtide.operators import heavy, profile
 from ratingtide.operators import social as ops
 from ratingtide.plans.common import table
 from ratingtide.plans.text import _TOKEN_RE
+from ratingtide.session import new_run_dir
+from ratingtide.sources.sinks import write_table
 
 _TAGS = "(SELECT h.text AS hashtag FROM (SELECT unnest(entities.hashtags) AS h FROM tweets) WHERE h.text IS NOT NULL)"
 _UTC_DAY_MS = "(DATE '1970-01-01' + CAST(floor(timestamp_ms / 86400000) AS INTEGER))"
@@ -103,3 +106,22 @@ FROM s
 def hashtag_key_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skew profile of extracted hashtags as grouping keys."""
     return profile.hashtag_key_skew(_tweets(spark, base_dir))
+
+
+def summarise_hashtags(spark: SparkSession, base_dir: str, output: str) -> DataFrame:
+    """Write a small summary of each day's hashtags, which ``hashtag_heavy_hitters`` answers from; returns them."""
+    write_table(heavy.daily_summaries(_tweets(spark, base_dir)), output)
+    return spark.read.schema(heavy.SUMMARIES).parquet(output)
+
+
+def hashtag_heavy_hitters(spark: SparkSession, base_dir: str, summaries: str | None = None, share: float = 0.01) -> DataFrame:
+    """The leading hashtags of each month with an estimate of their uses: ``month, hashtag, uses``.
+
+    ``summaries`` names the folder of summaries written before, and then no tweet
+    is read. Otherwise they are written to the shared work folder first.
+    """
+    if summaries is None:
+        summaries = new_run_dir(spark, "hashtag_summaries")
+        summarise_hashtags(spark, base_dir, summaries)
+    days = spark.read.schema(heavy.SUMMARIES).parquet(summaries)
+    return heavy.leading_hashtags(days, F.date_format("day", "yyyy-MM"), share).withColumnRenamed("span", "month")

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from ratingtide.operators.market import all_company_matches
 from ratingtide.operators.reviews import few, listings_per_asin, matching_products
+from ratingtide.plans import social
 from ratingtide.plans.common import DEFAULT_COMPANY, RATING_FLOOR, table
+from ratingtide.plans.reviews import _UTC_DAY
 from ratingtide.schemas import FLAT_TWEETS, REVIEWS, TWEETS
 from ratingtide.session import new_run_dir
 from ratingtide.sources.tables import table_path
@@ -136,3 +139,39 @@ def user_tweet_counts_stream(spark: SparkSession, base_dir: str, run_dir: str |
     run = _run_dir(spark, "user_tweet_counts", run_dir)
     stream = _arrivals(spark, base_dir, "tweets", TWEETS)
     return _upsert(spark, jobs.user_tweet_counts(stream), run, ["screen_name"], jobs.USER_COUNTS)
+
+
+TWEETS_BEFORE_REVIEWS_STREAM_SQL = f"""
+WITH reviewed AS (
+  SELECT c.company, {_UTC_DAY} AS date, count(*) AS reviews
+  FROM reviews r JOIN products p ON r.asin = p.asin JOIN companies c ON strpos(lower(p.title), ' ' || lower(c.company) || ' ') > 0
+  WHERE p.price > 50 GROUP BY 1, 2),
+mentions AS ({social.BRAND_MENTIONS_IN_TWEETS_SQL})
+SELECT r.company, r.date, r.reviews, CAST(sum(m.tweets) AS BIGINT) AS tweets
+FROM reviewed r JOIN mentions m ON r.company = m.company AND m.day BETWEEN r.date - 7 AND r.date - 1
+GROUP BY r.company, r.date, r.reviews
+"""
+
+
+def tweets_before_reviews_stream(spark: SparkSession, base_dir: str, days: int = 7, run_dir: str | None = None) -> DataFrame:
+    """For each date with reviews of a company, how many tweets named it on the ``days`` dates before.
+
+    Both inputs are streams that run side by side. Each keeps its daily counts
+    current, and the two small tables are joined when read; so it does not matter
+    which side comes first, or how late.
+    """
+    run = _run_dir(spark, "tweets_before_reviews", run_dir)
+    companies = table(spark, base_dir, "companies")
+    listings = all_company_matches(table(spark, base_dir, "products"), companies).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = {
+        "reviews": (jobs.company_reviews(_arrivals(spark, base_dir, "reviews", REVIEWS), listings), jobs.COMPANY_REVIEWS),
+        "mentions": (jobs.company_mentions(_arrivals(spark, base_dir, "tweets", TWEETS), companies), jobs.COMPANY_MENTIONS),
+    }
+    tables = {name: UpsertTable(f"{run}/{name}/table", ["company", "date"], schema) for name, (_, schema) in counted.items()}
+    try:
+        running = [jobs.upsert_stream(stream, tables[name], f"{run}/{name}/checkpoint") for name, (stream, _) in counted.items()]
+        for query in running:
+            jobs.run_until_caught_up(query)
+    finally:
+        listings.unpersist()
+    return jobs.mentions_before_reviews(tables["reviews"].read(spark), tables["mentions"].read(spark), days)

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ratingtide.functions.dates import epoch_to_date
-from ratingtide.functions.text import entity_tags
+from ratingtide.functions.text import entity_tags, mention_tokens
+from ratingtide.operators.social import tweet_day
 from ratingtide.streaming.upsert import UpsertTable
 
 # Tweets arrive up to three days late; one more day of margin is kept.
@@ -55,6 +56,12 @@ USER_COUNTS = StructType(
         StructField("last_ts", TimestampType()),
     ]
 )
+COMPANY_REVIEWS = StructType(
+    [StructField("company", StringType()), StructField("date", DateType()), StructField("reviews", LongType())]
+)
+COMPANY_MENTIONS = StructType(
+    [StructField("company", StringType()), StructField("date", DateType()), StructField("tweets", LongType())]
+)
 
 
 def read_arrivals(
@@ -158,6 +165,17 @@ def user_tweet_counts(tweets: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
     )
 
 
+def company_mentions(tweets: DataFrame, companies: DataFrame) -> DataFrame:
+    """Streaming ``company, date, tweets``: distinct tweets of a UTC day that name a listed company.
+
+    A tweet may come however late: every mention is remembered by its id, which
+    takes far less than the tweets do.
+    """
+    tokens = tweets.select("id", tweet_day().alias("date"), F.explode(F.array_distinct(mention_tokens("text"))).alias("company"))
+    mentions = tokens.join(companies.select("company").distinct(), "company").dropDuplicates(["id", "company"])
+    return mentions.groupBy("company", "date").agg(F.count(F.lit(1)).alias("tweets"))
+
+
 # --- reviews ----------------------------------------------------------------------------
 
 
@@ -191,6 +209,20 @@ def company_daily_ratings(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def company_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Streaming ``company, date, reviews``, with a static table ``asin, company, listings`` of matching product rows."""
+    pairs = reviews.join(listings, "asin")
+    return pairs.groupBy("company", epoch_to_date("unixReviewTime").alias("date")).agg(F.sum("listings").alias("reviews"))
+
+
+def mentions_before_reviews(reviews: DataFrame, mentions: DataFrame, days: int = 7) -> DataFrame:
+    """``company, date, reviews, tweets`` for dates with reviews and with tweets on the ``days`` dates before."""
+    later = F.explode(F.sequence(F.lit(1), F.lit(int(days)))).alias("later")
+    ahead = mentions.select("company", "date", "tweets", later).withColumn("date", F.date_add("date", F.col("later")))
+    before = ahead.groupBy("company", "date").agg(F.sum("tweets").alias("tweets"))
+    return reviews.join(before, ["company", "date"]).select("company", "date", "reviews", "tweets")
+
+
 def upsert_stream(
     aggregated: DataFrame, table: UpsertTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

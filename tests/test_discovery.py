@@ -9,9 +9,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingtide.operators import bundles, levels, sessions, spelling
-from ratingtide.schemas import REVIEWS
+from ratingtide.operators.bootstrap import correlation_interval, correlation_intervals
+from ratingtide.operators.heavy import daily_summaries, leading_hashtags
+from ratingtide.operators.triangles import triangle_counts
+from ratingtide.schemas import REVIEWS, TWEETS
 
 T0 = 1357171200
 
@@ -104,3 +108,61 @@ def test_sessions_equal_a_plain_walk(spark, pause):
     found = sessions.reviewer_sessions(spark.createDataFrame(full, REVIEWS), pause)
     key = lambda r: tuple((x is None, x) for x in r)
     assert sorted(((r.reviewerID, r.reviews, r.products, r.avg_rating) for r in found.collect()), key=key) == sorted(want, key=key)
+
+
+def test_triangles_equal_a_look_at_every_three_nodes(spark):
+    """One node is linked to all others, so it has most of the links."""
+    rng = random.Random(6)
+    nodes = [f"n{i}" for i in range(25)]
+    edges = [(a, b) for a, b in itertools.permutations(nodes, 2) if rng.random() < 0.12] + [("hub", n) for n in nodes]
+    odd = [("n1", "n1"), (None, "n1"), ("n2", None), ("far", "away"), *edges[:9]]
+    links = {frozenset(e) for e in [*edges, ("far", "away")]}
+    want = {n: [sum(n in e for e in links), 0] for n in set().union(*links)}
+    for three in itertools.combinations(want, 3):
+        if all(frozenset(pair) in links for pair in itertools.combinations(three, 2)):
+            for n in three:
+                want[n][1] += 1
+    found = triangle_counts(spark.createDataFrame(edges + odd, "src string, dst string")).collect()
+    assert {r.id: [r.links, r.triangles] for r in found} == want and len(found) == len(want)
+    for r in found:
+        assert r.clustering == (pytest.approx(2 * r.triangles / (r.links * (r.links - 1))) if r.links > 1 else None)
+
+
+def test_summaries_tell_leading_hashtags_of_any_span(spark):
+    """Thousands of rare tags a day do not fit a summary, and still every leading one is found."""
+    rng = np.random.default_rng(7)
+    rows, used = [], {}
+    for day in range(60):
+        tags = [f"top{t}" for t in rng.zipf(1.3, 1500) if t < 60] + [f"rare{day}-{i}" for i in range(2500)]
+        rows.append((day, 1364774400000 + day * 86_400_000 + 5, tags))
+        for tag in tags:
+            used[day // 30, tag] = used.get((day // 30, tag), 0) + 1
+    tweets = spark.createDataFrame(rows, "id long, timestamp_ms long, tags array<string>")
+    entities = F.struct(F.transform("tags", lambda t: F.struct(t.alias("text"))).alias("hashtags"))
+    summaries = daily_summaries(tweets.withColumn("entities", entities).repartition(7))
+    span = F.floor(F.datediff("day", F.lit("2013-04-01")) / 30).cast("int")
+    found = {(r.span, r.hashtag): r.uses for r in leading_hashtags(summaries, span).collect()}
+    for part in (0, 1):
+        total = sum(n for (p, _), n in used.items() if p == part)
+        assert {k for k, n in used.items() if k[0] == part and n >= 0.01 * total} <= {k for k in found if k[0] == part}
+        assert all(used[k] >= 0.005 * total and abs(n - used[k]) <= 0.005 * total for k, n in found.items() if k[0] == part)
+    assert found
+
+
+def test_intervals_cover_a_planted_correlation_and_repeat(spark):
+    rng = np.random.default_rng(8)
+    covered = 0
+    for i in range(100):
+        x = rng.normal(size=120)
+        y = 0.6 * x + 0.8 * rng.normal(size=120)
+        low, high = correlation_interval(x, y, i)
+        covered += low <= 0.6 <= high
+    assert covered >= 88
+    day = lambda i: dt.date(2013, 1, 1) + dt.timedelta(days=i)
+    rows = [("acme", day(i), float(v), float(w)) for i, (v, w) in enumerate(zip(x, y, strict=True))]
+    rows += [("short", day(i), float(i), float(i)) for i in range(29)] + [("flat", day(i), 1.0, float(i)) for i in range(50)]
+    rows += [("acme", day(500), None, 1.0)]
+    schema = "company string, date date, avgRating double, close double"
+    once, again = ({r.company: (r.low, r.high) for r in correlation_intervals(spark.createDataFrame(x, schema), 5).collect()} for x in (rows, rows[::-1]))
+    assert once == again and once["short"] == once["flat"] == (None, None)
+    assert once["acme"] == pytest.approx((low, high), abs=0.03)

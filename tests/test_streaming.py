@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ratingtide.plans import streams
-from ratingtide.schemas import PRODUCTS, REVIEWS, TWEETS
+from ratingtide.schemas import COMPANIES, PRODUCTS, REVIEWS, TWEETS
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import duck
 
@@ -91,3 +91,27 @@ def test_stream_results_equal_batch_results_on_the_tables(spark, sf_tiny):
     run = tempfile.mkdtemp(prefix="stream-run-")
     actual = rows_of(streams.product_rating_stream(spark, sf_tiny, run))
     assert_same_rows(actual, duck(sf_tiny).sql(streams.PRODUCT_RATING_STREAM_SQL).fetchall())
+
+
+def test_tweets_before_reviews_whichever_side_comes_first(spark):
+    """Made-up reviews and tweets of two companies, with late and repeated rows on both sides."""
+    base, run = tempfile.mkdtemp(prefix="stream-both-"), tempfile.mkdtemp(prefix="stream-run-")
+    spark.createDataFrame([("acme", "Acme", "A", None, "X"), ("bolt", "Bolt", "B", None, "X")], COMPANIES).write.parquet(f"{base}/companies.parquet")
+    titles = [("A", "the acme phone"), ("A", "the acme phone"), ("B", "one bolt and acme case"), ("C", "acme")]
+    spark.createDataFrame([(a, t, 60.0, None, None, None, None) for a, t in titles], PRODUCTS).write.parquet(f"{base}/products.parquet")
+
+    def tweet(i, day, text):
+        return (i, "x", (T0 + day * DAY) * 1000 + 5, text, "en", None, None)
+
+    arrivals = [
+        ([_review("A", 4.0, T0 + 8 * DAY)], [tweet(1, 1, "I like #Acme!"), tweet(2, 0, "acme acme"), tweet(3, 8, "bolt")]),
+        ([_review("B", 4.0, T0 + 9 * DAY), _review("B", 4.0, T0 + 9 * DAY), _review("C", 1.0, T0 + 8 * DAY)],
+         [tweet(1, 1, "I like #Acme!"), tweet(4, 7, "acme and bolt")]),
+        ([_review("A", 1.0, T0 - 400 * DAY)], [tweet(5, -401, "acme"), tweet(6, 2, "late acme")]),
+    ]
+    for reviews, tweets in arrivals:
+        _land(spark, reviews, REVIEWS, f"{base}/reviews.parquet")
+        _land(spark, tweets, TWEETS, f"{base}/tweets.parquet")
+        found = rows_of(streams.tweets_before_reviews_stream(spark, base, run_dir=run))
+    assert {(r[0], str(r[1]), r[2], r[3]) for r in found} == {
+        ("acme", "2013-01-09", 2, 3), ("acme", "2013-01-10", 2, 2), ("bolt", "2013-01-10", 2, 2), ("acme", "2011-11-28", 2, 1)}
