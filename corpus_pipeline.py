@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from ratingtide.llm import fingerprints, language, passages, pieces, secrets
 from ratingtide.llm.queries import fold, table
-from ratingtide.session import stored
+from ratingtide.session import Rounds
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters to tell a language by; texts decide, labels only train."""
+    """Drop documents without letters and those in a language that no labelled text has; name the language of the others.
+
+    A language given is kept. Texts decide what goes, labels only train.
+    """
     model = language.train(docs.filter(fold(5) != 0))
-    found = language.identify(docs, model)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(docs, model).filter(language.in_known_language())
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; each result is written before the next stage reads it."""
-    docs = table(spark, sf_dir, "documents")
+    """All stages over ``documents``; each result is written before the next stage reads it, and removed after."""
+    docs, rounds = table(spark, sf_dir, "documents"), Rounds(spark, "corpus")
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        docs = rounds.store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
