@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingtide.llm.blocks import flat_bytes, runs, span_hashes, text_blocks
@@ -21,6 +22,8 @@ from ratingtide.llm.toxicity import labelled_sample, logistic
 
 # Labelled documents that the field is fitted on, at most about this many.
 TRAINING_DOCUMENTS = 6_000
+# Longer ones are left out of the sample, so that all its lines fit the driver; every text is scored.
+TRAINING_LINES = 1_000
 TRAINING_STEPS = 120
 BLOCK_BYTES = 2 << 20
 _LINE = np.arange(256) != 10
@@ -77,35 +80,44 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack((look, before, after)), length, rows
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of 2 by 2 matrices, one for each entry of the last axis, scaled to a largest entry of 1."""
+    out = a[:, :1] * b[:1] + a[:, 1:] * b[1:]
+    return out / out.max((0, 1))
+
+
+def _running(steps: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Products of each text's matrices up to every line; ``place`` is a line's number within its text.
+
+    Stretches double in length each time, so a text of a million lines takes twenty rounds.
+    """
+    steps, reach = steps.copy(), 1
+    while len(at := np.flatnonzero(place >= reach)):
+        steps[:, :, at] = _product(steps[:, :, at - reach], steps[:, :, at])
+        reach *= 2
+    return steps
+
+
 def marginals(bad: np.ndarray, same: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of "bad" for each line, and of each pair of labels (good-good to bad-bad) for it and the next.
 
     ``bad`` is each line's score for "bad", ``same`` the 2 by 2 scores of
-    neighbouring labels, ``rows`` tells where each text begins. All texts go
-    forward and backward together, the longest ones alone at the end.
+    neighbouring labels, ``rows`` tells where each text begins.
     """
-    n = len(bad)
-    emit = np.column_stack((np.exp(-np.clip(bad, 0, 50)), np.exp(np.clip(bad, -50, 0))))
+    n, length = len(bad), np.diff(rows)
+    emit = np.stack((np.exp(-np.clip(bad, 0, 50)), np.exp(np.clip(bad, -50, 0))))
     move = np.exp(same)
-    length = np.diff(rows)
-    order = np.argsort(-length, kind="stable")
-    begins, length = rows[:-1][order], length[order]
-    forward, backward = emit.copy(), np.ones((n, 2))
-    lives = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
-    for k, live in enumerate(lives.tolist()):
-        at = begins[:live] + k
-        step = forward[at] if k == 0 else (forward[at - 1] @ move) * emit[at]
-        forward[at] = step / step.sum(1, keepdims=True)
-    for k in range(len(lives) - 2, -1, -1):
-        at = begins[: lives[k + 1]] + k
-        step = (backward[at + 1] * emit[at + 1]) @ move.T
-        backward[at] = step / step.sum(1, keepdims=True)
+    place = np.arange(n) - np.repeat(rows[:-1], length)
+    left = np.repeat(length, length) - 1 - place
+    # A step moves from the labels of the line before and weighs those of this one; a first line has none before.
+    forward = _running(np.where(place > 0, move[:, :, None], 1.0) * emit, place)[0]
+    # Backward, the matrices are those of the line behind, and products run from the end, transposed.
+    behind = np.where(left > 0, move[:, :, None] * np.roll(emit, -1, 1), 1.0)
+    backward = _running(behind.transpose(1, 0, 2)[:, :, ::-1], left[::-1])[0, :, ::-1]
     both = forward * backward
-    inner = np.ones(n, bool)
-    inner[rows[1:][np.diff(rows) > 0] - 1] = False
-    at = np.flatnonzero(inner)
-    pairs = forward[at][:, :, None] * move * (backward[at + 1] * emit[at + 1])[:, None, :]
-    return both[:, 1] / both.sum(1), (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
+    at = np.flatnonzero(left > 0)
+    pairs = forward[:, None, at] * move[:, :, None] * (backward * emit)[None, :, at + 1]
+    return both[1] / both.sum(0), (pairs / pairs.sum((0, 1))).sum(2)
 
 
 def fit(features: np.ndarray, rows: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +170,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
             flat = pa.ListArray.from_arrays(pa.array((rows * FEATURES).astype(np.int32)), pa.array(look.astype(np.float32).ravel()))
             yield pa.RecordBatch.from_arrays([block.column("label"), lines, flat], ["label", "lines", "looks"])
 
-    found = labelled_sample(docs, labels, "quality", most).mapInArrow(features, "label int, lines array<long>, looks array<float>").toArrow()
+    short = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) < TRAINING_LINES
+    sample = labelled_sample(docs, labels, "quality", most).filter(F.col("text").isNull() | short)
+    found = sample.mapInArrow(features, "label int, lines array<long>, looks array<float>").toArrow()
     field = Field(np.zeros(FEATURES + 1), np.zeros((2, 2)), np.zeros(3))
     if not found.num_rows:
         return field

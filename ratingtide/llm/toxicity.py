@@ -208,7 +208,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, most / max(1, known.count()))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(drawn, "doc_id").select(F.col("text").cast("string"), "label")
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(drawn, "doc_id").select("text", "label")
 
 
 def _stem_counts(known: np.ndarray | None = None):

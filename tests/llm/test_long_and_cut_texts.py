@@ -9,7 +9,7 @@ import time
 import numpy as np
 import pyarrow as pa
 
-from ratingtide.llm import passages, personal
+from ratingtide.llm import passages, personal, quality
 
 
 def test_items_cut_short_at_the_end_are_found():
@@ -43,3 +43,33 @@ def test_long_logs_take_time_in_proportion():
     (spans,) = personal.text_spans([text], field)
     assert time.monotonic() - begun < 60
     assert sum(s["kind"] == "ip" and s["base"] for s in spans) == sum(s["kind"] == "email" for s in spans) == 12_000
+
+
+def test_line_marginals_of_a_long_text_equal_a_plain_walk():
+    rng = np.random.default_rng(3)
+    rows = np.array([0, 1, 1, 701, 703])
+    bad, same = rng.normal(size=703) * 3, rng.normal(size=(2, 2))
+    found, pairs = quality.marginals(bad, same, rows)
+    move, want, expected = np.exp(same), [], np.zeros((2, 2))
+    for a, b in itertools.pairwise(rows):
+        emit = np.exp(np.outer(bad[a:b], [0, 1]))
+        forward, backward = list(emit[:1]), [np.ones(2)] * int(b > a)
+        for e in emit[1:]:
+            step = (forward[-1] @ move) * e
+            forward.append(step / step.sum())
+        for e in emit[:0:-1]:
+            step = move @ (e * backward[0])
+            backward.insert(0, step / step.sum())
+        want += [f[1] * g[1] / (f @ g) for f, g in zip(forward, backward)]
+        for k in range(b - a - 1):
+            p = np.outer(forward[k], emit[k + 1] * backward[k + 1]) * move
+            expected += p / p.sum()
+    np.testing.assert_allclose(found, want, atol=1e-12)
+    np.testing.assert_allclose(pairs, expected, rtol=1e-9)
+
+
+def test_a_million_lines_are_trained_on_in_under_a_minute():
+    rng = np.random.default_rng(3)
+    begun = time.monotonic()
+    quality.marginals(rng.normal(size=1_000_000), np.zeros((2, 2)), np.array([0, 1_000_000]))
+    assert time.monotonic() - begun < 30
