@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingtide.session import stored
+
 # How licences name themselves in file headers and how licence files begin, each with the words no statement of it lacks.
 TEMPLATES = (
     ("MIT", "mit", "Released under the MIT License"),
@@ -39,16 +41,38 @@ TEMPLATES = (
     ("BSD-2-Clause", "redistribution source binary permitted", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
     ("MPL-2.0", "mozilla 2", "Mozilla Public License Version 2.0"),
-    ("CC-BY-4.0", "cc by 4", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "commons attribution 4", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "commons attribution noncommercial 4", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0"),
+    *(
+        (f"CC-{short}-{version}.0", f"{needed} {version}", text.format(version))
+        for version in "34"
+        for short, needed, text in (
+            ("BY", "cc by", "Licensed under CC BY {}.0"),
+            ("BY", "commons attribution", "Creative Commons Attribution {}.0 International License"),
+            ("BY-NC", "cc by nc", "Licensed under CC BY-NC {}.0"),
+            ("BY-NC", "commons attribution noncommercial", "Creative Commons Attribution-NonCommercial {}.0 International License"),
+            ("BY-SA", "cc by sa", "Licensed under CC BY-SA {}.0"),
+            ("BY-SA", "commons attribution sharealike", "Creative Commons Attribution-ShareAlike {}.0 International License"),
+        )
+    ),
+    ("CC0-1.0", "cc0 1", "Licensed under CC0 1.0 Universal"),
+    ("CC0-1.0", "waived related neighboring", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("ISC", "isc", "Licensed under the ISC License"),
+    ("ISC", "permission purpose fee granted", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "unlicense", "Released under the Unlicense"),
+    ("Unlicense", "unencumbered public domain", "This is free and unencumbered software released into the public domain."),
+    ("EPL-1.0", "eclipse public 1", "This program is made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "eclipse public 2", "This program is made available under the terms of the Eclipse Public License 2.0"),
+)
+# The short line by which a file may name its licence, for every licence above.
+TEMPLATES += tuple(
+    (name, "spdx " + name.lower().replace(".0", "").replace("-or-later", "").replace("-", " ").replace(".", " "), f"SPDX-License-Identifier: {name}")
+    for name in dict.fromkeys(name for name, _, _ in TEMPLATES)
 )
 # Their statements also stand in files of a fuller licence: a version named elsewhere, or a third clause.
 GENERAL = ("GPL-1.0-or-later", "BSD-2-Clause")
 LEAST_COSINE = 0.5
-MENTION = r"(?i)licen[cs]|copyright|permission|redistribution|endorse"
+MENTION = r"(?i)licen[cs]|copyright|permission|redistribution|endorse|unencumbered|\bcc0\b"
+# What follows up to the end of the sentence names a licence that the file is not under.
+DENIED = r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,3}?(?:licen[cs]ed|released|distributed|published|covered|available)\s+(?:under|by)\b(?:[^.;]|\.(?=\d))*"
 SENTENCE_END = r"[.!?]\s++(?!\d)|\n[^\p{L}\d\n]*(?=\n)"
 # Words before and after a mention that a short statement may take up.
 AROUND = ((4, 2), (4, 0), (0, 6), (6, 0))
@@ -57,7 +81,7 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
 def _terms(text: Column) -> Column:
     """Lower-case words and numbers; version 2 and version 2.0 agree."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\b(\d+)\.0\b", "$1"), F.lit(r"[\p{L}\d]+"), F.lit(0))
+    words = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\bv?(\d+)\.0\b", "$1"), F.lit(r"[\p{L}\d]+"), F.lit(0))
     return F.filter(words, lambda w: w != "")
 
 
@@ -108,8 +132,9 @@ def _fuller(licence: Column) -> Column:
 
 def _statements(files: DataFrame) -> DataFrame:
     """``path`` and ``text`` of the lines, sentences and surroundings in which files may state a licence."""
+    told = files.filter(F.col("text").rlike(MENTION)).select("path", F.regexp_replace("text", DENIED, "").alias("text"))
     stretches = F.array_union(F.split("text", r"\n"), F.split("text", SENTENCE_END))
-    told = files.filter(F.col("text").rlike(MENTION)).select("path", F.explode(F.filter(stretches, lambda s: s.rlike(MENTION))).alias("text"))
+    told = told.select("path", F.explode(F.filter(stretches, lambda s: s.rlike(MENTION))).alias("text"))
     words = told.select("path", _terms(F.col("text")).alias("words"))
     at = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.get("words", i - 1).rlike("^licen[cs]"))
 
@@ -137,7 +162,7 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     file; columns named like the new ones are replaced.
     """
     files = files.drop("licence", "cosine", "licence_from")
-    statements = _statements(files)
+    statements = stored(_statements(files), "statements")
     found = statements.join(_dealt(match_statements(statements, least)), "text")
     best = F.max(F.struct(_fuller(F.col("licence")), "cosine", "licence")).alias("best")
     own = found.filter(F.col("path").isNotNull()).groupBy("path").agg(best)
@@ -156,8 +181,9 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         .groupBy("folder")
         .agg(F.max_by(F.struct("above", "taken"), F.length("above")).alias("near"))
     )
-    rows = files.drop("text").withColumn("_folder", folder)
-    joined = rows.join(_dealt(own), "path", "left").join(_dealt(nearest), F.col("_folder") == F.col("folder"), "left")
+    # The columns of files may have any name, so they stay in one column until the end.
+    rows = files.select("path", folder.alias("folder"), F.struct(*[c for c in files.columns if c != "text"]).alias("file"))
+    joined = rows.join(_dealt(own), "path", "left").join(_dealt(nearest), "folder", "left")
     chosen = lambda name: F.coalesce(F.col(f"best.{name}"), F.col(f"near.taken.{name}")).alias(name)
     source = F.when(F.col("best").isNotNull(), F.col("path")).otherwise(F.col("near.above")).alias("licence_from")
-    return joined.select(*[c for c in files.columns if c != "text"], chosen("licence"), chosen("cosine"), source)
+    return joined.select("file.*", chosen("licence"), chosen("cosine"), source)
