@@ -4,8 +4,9 @@ Words fall into classes, such as insults, verbs of violence, targets (whom a
 clause is about), negations and verbs of reported speech. Small transducers read
 the classes of a clause; composed, they are one machine. An insult weighs more if
 a target stands before or after it. A verb of violence is a threat only if a
-person is its object: "kill you", not "kill the process". Both weigh less if
-negated or quoted. A document's score comes from the weights of its matched
+person, or someone's body, is its object: "kill you", not "kill the process".
+Past forms are news, not threats, unless something like "will" stands before them.
+Both weigh less if negated or quoted. A document's score comes from the weights of its matched
 clauses.
 
 Words of insult are learned: stems that labelled toxic documents hold far more
@@ -35,13 +36,19 @@ STEM_BYTES = (5, 6, 7)
 # explains that: the least likelihood ratio statistic.
 LEAST_RATIO = 8.0
 LEAST_EVIDENCE = 25.0
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, POINTER, OBJECT, PERSON, ARTICLE, OUT, PASSIVE, HARMED, ENCLOSED = range(14)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, POINTER, OBJECT, PERSON, ARTICLE, OUT, PASSIVE, HARMED, ENCLOSED, INTENT, FUTURE, BODY, AWAY = range(18)
+CLASSES = AWAY + 1
+# English verbs of violence whose forms follow the rules.
+REGULAR = "kill destroy punch shoot murder strangle choke hang behead torture slaughter drown poison smash bash"
 WORDS = {
-    THREAT: "kill kills killing hurts hurting beats beating destroy destroys destroying punch punches punching shoot shoots shooting stab stabs stabbing "
-    "murder murders murdering töten töte tötest tötet umbringen umbringe umbringt schlagen schlage schlägst schlägt matar mato mata matas matan mataré matará "
-    "matando golpear golpeo golpea golpearé tuer tue tues tuent tuerai tuera frapper frappe frappes frapperai",
+    THREAT: " ".join(f"{v} {v}{'es' * v.endswith(('ch', 'sh')) or 's'} {v.removesuffix('e')}ing" for v in REGULAR.split())
+    + " hurts hurting beats beating stab stabs stabbing slit slits slitting "
+    "töten töte tötest tötet umbringen umbringe umbringt schlagen schlage schlägst schlägt erwürgen erwürge erschießen erschieße erstechen ersteche "
+    "matar mato mata matas matan mataré matará matando golpear golpeo golpea golpearé estrangular estrangularé ahorcar ahorcaré degollar degollaré "
+    "tuer tue tues tuent tuerai tuera frapper frappe frappes frapperai étrangler étranglerai égorger égorgerai poignarder poignarderai",
     # Past forms are also passive: "you will be killed".
-    HARMED: "killed hurt beat beaten destroyed punched shot stabbed murdered getötet umgebracht geschlagen matado golpeado tué tuée tués frappé frappée",
+    HARMED: "killed hurt beat beaten destroyed punched shot stabbed murdered strangled choked hanged beheaded tortured slaughtered drowned poisoned smashed "
+    "getötet umgebracht geschlagen erwürgt erschossen erstochen matado golpeado tué tuée tués frappé frappée",
     # Spanish verbs that end in their object.
     ENCLOSED: "matarte matarlo matarla matarlos matarlas mataros golpearte golpearlo golpearla golpearlos golpearlas",
     TARGET: "you he she they him her them du er sie tu vous il elle ils usted él ella ellos",
@@ -51,7 +58,13 @@ WORDS = {
     PERSON: "everyone everybody anyone people family mother father parents wife husband children kids son daughter brother sister yourself himself herself themselves",
     ARTICLE: "the a an der die das den ein eine einen le la les un une el los las una",
     OUT: "out",
-    PASSIVE: "be been being get gets getting wirst wird werdet être ser",
+    BODY: "throat neck head face skull teeth bones legs arms fingers eyes guts heart brains kehle hals kopf gesicht garganta cuello cara cabeza gorge cou tête visage",
+    # What is done with or for someone is not done to them: "kill time with you".
+    AWAY: "with for from about than mit für con para avec pour",
+    PASSIVE: "be been being get gets getting être ser",
+    # Both a passive and a future.
+    FUTURE: "wirst wird werdet",
+    INTENT: "will would shall should must can could might gonna wanna to let's i'll we'll you'll he'll she'll they'll it'll voy vas va van vais vont",
     NEGATION: "not no never isn't aren't wasn't won't don't doesn't didn't wouldn't can't nicht kein keine nie pas jamais ni nunca",
     REPORT: "said says called wrote quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -76,30 +89,37 @@ class Transducer:
 NEGATED = Transducer({(s, NEGATION): 3 for s in range(4)}, (0, 0, 1, 2), (1.0, 0.4, 0.4, 0.4))
 REPORTED = Transducer({(0, REPORT): 1}, (0, 1), (1.0, 0.6))
 AIMED = Transducer({(0, TARGET): 1, (0, POINTER): 1, (0, OBJECT): 1}, (0, 1), (1.0, 1.5))
+# A past form is a threat only as the first word of a clause (0) or in the four words after a sign of intent (4 to 1), not elsewhere (5).
+INTENDED = Transducer({(s, k): 4 for s in range(6) for k in (INTENT, FUTURE)}, (5, 5, 1, 2, 3, 5), (1.0,) * 6)
 # A verb of violence looks for its object in the four words after it (states 4 to 1). After an article only
-# a noun for persons counts, within two words (11, 10, then 5), but "beat the dust out of you" has two objects. A target (6) may suffer the verb in the passive (8, 7); an object may stand before it (9).
+# a noun for persons counts, within two words (11, 10, then 5), and after "your" also a part of the body (13, 12), but "beat the dust
+# out of you" has two objects. A target (6) may suffer the verb in the passive (8, 7); an object may stand before it (9).
 THREATENED = Transducer(
-    {(s, k): 4 for s in range(12) for k in (THREAT, HARMED)}
-    | {(s, k): 11 for s in range(1, 5) for k in (ARTICLE, POINTER)}
-    | {(s, OUT): 4 for s in (5, 10, 11)}
-    | {(s, k): 6 for s in range(12) for k in (TARGET, PERSON)}
-    | {(s, PASSIVE): 8 for s in (6, 7, 8)}
-    | {(s, OBJECT): 9 for s in range(12)},
-    (0, 0, 1, 2, 3, 5, 6, 6, 7, 9, 5, 10),
-    (1.0,) * 12,
+    {(s, k): 4 for s in range(14) for k in (THREAT, HARMED)}
+    | {(s, ARTICLE): 11 for s in range(1, 5)}
+    | {(s, POINTER): 13 for s in range(1, 5)}
+    | {(s, AWAY): 0 for s in range(1, 5)}
+    | {(s, OUT): 4 for s in (5, 10, 11, 12, 13)}
+    | {(4, OUT): 0}
+    | {(s, k): 6 for s in range(14) for k in (TARGET, PERSON)}
+    | {(s, k): 8 for s in (6, 7, 8) for k in (PASSIVE, FUTURE)}
+    | {(s, OBJECT): 9 for s in range(14)},
+    (0, 0, 1, 2, 3, 5, 6, 6, 7, 9, 5, 10, 5, 12),
+    (1.0,) * 14,
 )
 # Where a threat is complete: (state, class read).
-THREATS = np.zeros((12, 14))
-THREATS[1:5, [TARGET, PERSON, OBJECT]] = THREATS[10:12, PERSON] = THREATS[7:9, HARMED] = THREATS[9, [THREAT, HARMED]] = THREATS[:, ENCLOSED] = THREAT_WEIGHT
+THREATS = np.zeros((14, CLASSES))
+THREATS[1:5, [TARGET, PERSON, OBJECT]] = THREATS[10:14, PERSON] = THREATS[12:14, BODY] = THREAT_WEIGHT
+THREATS[7:9, HARMED] = THREATS[9, [THREAT, HARMED]] = THREATS[:, ENCLOSED] = THREAT_WEIGHT
 
 
 def composed(machines: Sequence[Transducer]) -> tuple[np.ndarray, np.ndarray]:
     """One machine that runs all at once: next state for (state, class), and the weight of each state."""
     states = list(product(*(range(len(m.rest)) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
-    step = np.zeros((len(states), 14), np.int64)
+    step = np.zeros((len(states), CLASSES), np.int64)
     for s in states:
-        for word in range(14):
+        for word in range(CLASSES):
             step[number[s], word] = number[tuple(m.moves.get((x, word), m.rest[x]) for m, x in zip(machines, s, strict=True))]
     return step, np.array([np.prod([m.weight[x] for m, x in zip(machines, s, strict=True)]) for s in states])
 
@@ -166,8 +186,8 @@ def clause_scores(texts: pa.Array, grammar: Grammar) -> np.ndarray:
     length = np.diff(np.append(first, len(clause)))
     matched = np.logical_or.reduceat((insult > 0) | verb, first)
     first, length = first[matched], length[matched]
-    step, factor = composed((NEGATED, REPORTED, AIMED, THREATENED))
-    _, unaimed = composed((NEGATED, REPORTED, replace(AIMED, weight=(1.0, 1.0)), THREATENED))
+    step, factor = composed((NEGATED, REPORTED, AIMED, INTENDED, THREATENED))
+    _, unaimed = composed((NEGATED, REPORTED, replace(AIMED, weight=(1.0, 1.0)), INTENDED, THREATENED))
     order = np.argsort(-length, kind="stable")
     first, length = first[order], length[order]
     state, total = np.zeros(len(first), np.int64), np.zeros(len(first))
@@ -177,7 +197,8 @@ def clause_scores(texts: pa.Array, grammar: Grammar) -> np.ndarray:
         live = int(np.searchsorted(-length, -k))
         at, now = first[:live] + k, state[:live]
         word = kind[at]
-        held[:live] = np.where(verb[at], unaimed[now], held[:live])
+        meant = (word != HARMED) | (now // len(THREATS) % len(INTENDED.rest) != 5)
+        held[:live] = np.where(verb[at], unaimed[now] * meant, held[:live])
         aimed = np.isin(word, (TARGET, OBJECT))
         total[:live] += insult[at] * factor[now] + THREATS[now % len(THREATS), word] * held[:live] + aimed * waiting[:live]
         loose = factor[now] == unaimed[now]
