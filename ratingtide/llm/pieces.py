@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from ratingtide.llm.blocks import flat_bytes, text_blocks
 MODEL_FILE = "piece_bpe_32k.model"
 # Words repeat more in larger blocks, and each distinct word of a block is segmented once.
 BLOCK_BYTES = 6 << 20
+# Bytes segmented at once; a longer text is cut where no piece can lie.
+PART_BYTES = 6 << 20
+_SEARCHED = 1 << 16
 _MARK = "▁"
 _BLANK = 32
 _KEY = 8
@@ -87,6 +91,8 @@ class Segmenter:
         self.order = [*vocabulary.chars, *vocabulary.merges]
         texts = [vocabulary.pieces[i] for i in self.order]
         self.low, self.high = (np.array(x, np.uint64) for x in zip(*map(_key_range, texts), strict=True))
+        apart = [self.v.pieces[i].decode() for i in (*self.order, *vocabulary.blanks.values())]
+        self.neighbours = np.unique(np.array([ord(a) << 32 | ord(b) for t in apart for a, b in pairwise(t)], np.uint64))
         self.overlaps = [any(t[k:] == t[:-k] for k in range(1, len(t))) for t in texts]
 
     def _occurrences(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -175,12 +181,32 @@ class Segmenter:
         more = np.flatnonzero((ends - begins > 1) & (data[np.minimum(begins + 1, len(data) - 1)] == _BLANK))
         return zip(begins[more].tolist(), ends[more].tolist(), strict=True)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Ids of each text; null for null, none for an empty text."""
-        marked = pc.binary_join_element_wise("", pc.replace_substring(texts, _MARK, " "), " ")
-        data, bounds = flat_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", marked))
-        if not len(data):
-            return pa.array([None if x is None else [] for x in texts.to_pylist()], pa.list_(pa.int32()))
+    def _cut(self, data: np.ndarray, at: int) -> int:
+        """The first place from ``at`` on between two characters that stand side by side in no piece, else the end.
+
+        No token can lie across it, so both sides are segmented as if together.
+        """
+        while at < len(data):
+            begin = at - 1
+            while data[begin] & 0xC0 == 0x80:
+                begin -= 1
+            end = min(at + _SEARCHED, len(data))
+            while end < len(data) and data[end] & 0xC0 == 0x80:
+                end += 1
+            part = data[begin:end]
+            chars = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+            free = np.flatnonzero(~np.isin(chars[:-1] << np.uint64(32) | chars[1:], self.neighbours))
+            if len(free):
+                return begin + int(np.flatnonzero((part & 0xC0) != 0x80)[free[0] + 1])
+            at = end
+        return len(data)
+
+    def _ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts in a row, and how many come before each of ``bounds``.
+
+        Only the first word may lack a blank in front. It then stays first among
+        the distinct words, where none comes before it.
+        """
         first = data == _BLANK
         first[1:] &= data[:-1] != _BLANK
         first[bounds[bounds < len(data)]] = True
@@ -192,7 +218,25 @@ class Segmenter:
         counts = np.diff(starts)[codes]
         total = np.concatenate(([0], np.cumsum(counts)))
         out = ids[np.repeat(starts[:-1][codes] - total[:-1], counts) + np.arange(total[-1])]
-        offsets = total[np.searchsorted(begins, bounds)].astype(np.int32)
+        return out, total[np.searchsorted(begins, bounds)]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text; null for null, none for an empty text."""
+        marked = pc.binary_join_element_wise("", pc.replace_substring(texts, _MARK, " "), " ")
+        data, bounds = flat_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", marked))
+        if not len(data):
+            return pa.array([None if x is None else [] for x in texts.to_pylist()], pa.list_(pa.int32()))
+        ids, offsets, begin = [], [np.zeros(0, np.int64)], 0
+        while begin < len(data):
+            end = self._cut(data, begin + PART_BYTES)
+            low, high = np.searchsorted(bounds, (begin, end))
+            own, places = self._ids(data[begin:end], np.concatenate(([0], bounds[low:high] - begin)))
+            offsets.append(places[1:] + sum(map(len, ids)))
+            ids.append(own)
+            begin = end
+        out = np.concatenate(ids)
+        offsets = np.concatenate(offsets)
+        offsets = np.append(offsets, np.full(len(bounds) - len(offsets), len(out))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out), mask=pc.is_null(texts))
 
 

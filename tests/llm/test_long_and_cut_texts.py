@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import time
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 
-from ratingtide.llm import passages, personal, quality
+from ratingtide.llm import passages, personal, pieces, quality
 
 
 def test_items_cut_short_at_the_end_are_found():
@@ -73,3 +75,15 @@ def test_a_million_lines_are_trained_on_in_under_a_minute():
     begun = time.monotonic()
     quality.marginals(rng.normal(size=1_000_000), np.zeros((2, 2)), np.array([0, 1_000_000]))
     assert time.monotonic() - begun < 30
+
+
+def test_texts_cut_into_parts_keep_their_tokens(monkeypatch):
+    """Parts are so small here that every text is cut many times, also within words and next to blanks."""
+    monkeypatch.setattr(pieces, "PART_BYTES", 24)
+    monkeypatch.setattr(pieces, "_SEARCHED", 9)
+    rng = random.Random(9)
+    texts = ["", None, "   a   b  " * 9, "漢字かな交じり文" * 20, "x" * 300, "Internationalization Хронологија " * 5, "né🙂à" * 30, "", " ", None]
+    texts += ["".join(rng.choice("abc éß漢字🙂 .\n") for _ in range(400)) for _ in range(20)] + ["", ""]
+    found = pieces.Segmenter(pieces.load_vocabulary()).encode(pa.array(texts)).to_pylist()
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    assert found == [None if t is None else model.encode(t) for t in texts]
