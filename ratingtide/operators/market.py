@@ -125,17 +125,23 @@ def avg_close(quotes: DataFrame, timeframe: str = "week") -> DataFrame:
     return close_by_period(quotes, timeframe)
 
 
+# Up to so many names, looking for each in a title costs less than splitting the title.
+FEW_NAMES = 50
+
+
 def company_matches(spark: SparkSession, products: DataFrame, names: Sequence[str], floor: float = 50.0) -> DataFrame:
-    """``asin, company, listings`` for every product row naming a listed company.
+    """``asin, company, listings`` for every product row naming a requested company.
 
-    Titles are compared with each requested name in one pass; the name list
-    is the only broadcast side and its size is the request's. A title naming
-    two companies counts for both.
+    A few names are looked for while titles are read, without a join. More of
+    them meet the titles by equality, as in ``all_company_matches``. A title
+    naming two companies counts for both.
     """
-    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "company string")
-    candidates = products.filter(F.col("price") > F.lit(float(floor))).select("asin", "title")
-    matched = candidates.join(F.broadcast(wanted), names_company("title", F.col("company"), "word"))
-    return listings_per_asin(matched.select("asin", "company"), ["company"])
+    names = list(dict.fromkeys(names))
+    if len(names) > FEW_NAMES:
+        return all_company_matches(products, spark.createDataFrame([(n,) for n in names], "company string"), floor)
+    named = [F.when(names_company("title", n, "word"), F.lit(n)) for n in names]
+    found = F.explode(F.array_compact(F.array(*named).cast("array<string>"))).alias("company")
+    return listings_per_asin(products.filter(F.col("price") > F.lit(float(floor))).select("asin", found), ["company"])
 
 
 def company_ratings(

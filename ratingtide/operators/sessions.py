@@ -17,6 +17,14 @@ from ratingtide.operators.joins import dealt
 WEEK = 7 * 86400
 
 
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """``reviewerID, unixReviewTime, asin, overall`` once for all rows that are equal in every column."""
+    kept = ["reviewerID", "unixReviewTime", "asin", "overall"]
+    # The other columns only tell reviews apart, for which digests do; texts need not be moved.
+    rest = F.md5(F.to_json(F.struct(*[c for c in reviews.columns if c not in kept]), {"ignoreNullFields": "false"}))
+    return reviews.select(*kept, rest.alias("rest")).distinct().drop("rest")
+
+
 def reviewer_sessions(reviews: DataFrame, pause: int = WEEK) -> DataFrame:
     """``reviewerID, first_date, last_date, reviews, products, avg_rating`` of every session.
 
@@ -25,10 +33,7 @@ def reviewer_sessions(reviews: DataFrame, pause: int = WEEK) -> DataFrame:
     """
     if pause < 1:
         raise ValueError("a pause takes at least one second")
-    kept = ["reviewerID", "unixReviewTime", "asin", "overall"]
-    # The other columns only tell reviews apart, for which digests do; texts need not be moved.
-    rest = F.md5(F.to_json(F.struct(*[c for c in reviews.columns if c not in kept]), {"ignoreNullFields": "false"}))
-    once = reviews.select(*kept, rest.alias("rest")).distinct()
+    once = distinct_reviews(reviews)
     sums = once.groupBy("reviewerID", F.floor(F.col("unixReviewTime") / pause).alias("span"), "asin").agg(
         F.min("unixReviewTime").alias("first"),
         F.max("unixReviewTime").alias("last"),

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from ratingtide.operators import catalog as ops
 from ratingtide.operators import graph, profile
 from ratingtide.operators.bundles import baskets, frequent_bundles
+from ratingtide.operators.merge import conflicting_products, merged_catalogue
 from ratingtide.operators.spelling import misspelt_names
 from ratingtide.operators.triangles import triangle_counts
 from ratingtide.plans.common import table
+from ratingtide.schemas import PRODUCTS
+from ratingtide.session import new_run_dir
+from ratingtide.sources.sinks import write_table
 
 
 def _products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,3 +186,15 @@ FROM n LEFT JOIN t ON n.asin = t.asin
 def co_purchase_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
     """How closely the products bought together with a product are also bought with each other."""
     return triangle_counts(graph.co_purchase_edges(_products(spark, base_dir))).withColumnRenamed("id", "asin")
+
+
+def catalogue_merge(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """One record per product, so that company jobs count no review twice; load jobs and others can read it as their catalogue.
+
+    Written to ``products.parquet`` in ``output``, by default a fresh folder, beside
+    ``conflicts``: the products whose rows differ in title or price.
+    """
+    out = output or new_run_dir(spark, "catalogue")
+    write_table(merged_catalogue(_products(spark, base_dir)), f"{out}/products.parquet")
+    write_table(conflicting_products(_products(spark, base_dir)), f"{out}/conflicts")
+    return spark.read.schema(PRODUCTS).parquet(f"{out}/products.parquet")

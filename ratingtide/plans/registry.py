@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "reviewer_activity_skew": reviews.reviewer_activity_skew,
     "distinct_reviewers_approx": reviews.distinct_reviewers_approx,
     "reviewer_sessions": reviews.reviewer_sessions,
+    "product_review_digest": reviews.product_review_digest,
     # share prices
     "stock_history": market.stock_history,
     "avg_close": market.avg_close,
@@ -94,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_number_batches": ingest.load_number_batches,
     "dedupe_reviews": ingest.dedupe_reviews,
     "load_raw_files": ingest.load_raw_files,
+    "catalogue_merge": catalog.catalogue_merge,
     "input_faults_report": ingest.input_faults_report,
     # streams
     "load_tweets": streams.load_tweets,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratingtide.operators import reviews as ops
 from ratingtide.operators import sessions
 from ratingtide.operators.deadline import sum_within
+from ratingtide.operators.digest import review_digest
 from ratingtide.operators.joins import has_at_most
 from ratingtide.operators.market import company_matches
 from ratingtide.operators.sessions import WEEK
@@ -427,3 +428,22 @@ FROM s GROUP BY reviewerID, session
 def reviewer_sessions(spark: SparkSession, base_dir: str, pause: int = WEEK) -> DataFrame:
     """Bursts of reviewing: runs of one reviewer's reviews, each at most ``pause`` seconds after the one before."""
     return sessions.reviewer_sessions(table(spark, base_dir, "reviews"), pause)
+
+
+PRODUCT_REVIEW_DIGEST_SQL = """
+WITH r AS (
+  SELECT *, coalesce(helpful[1], 0) AS votes, coalesce(helpful[2], 0) AS all_votes,
+         reviewText IS NOT NULL AND trim(regexp_replace(reviewText, '[\\s\\x0b\\x{85}\\x{a0}\\x{2000}-\\x{200a}\\x{202f}\\x{3000}]', '', 'g')) <> '' AS told
+  FROM (SELECT DISTINCT * FROM reviews)),
+best AS (
+  SELECT asin, overall >= 4 AS good, reviewText, votes FROM r WHERE told AND overall IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asin, overall >= 4 ORDER BY votes DESC, all_votes, unixReviewTime DESC, reviewText) = 1)
+SELECT n.asin, n.reviews, n.avg_rating, p.reviewText AS praise, p.votes AS praise_votes, c.reviewText AS criticism, c.votes AS criticism_votes
+FROM (SELECT asin, count(*) AS reviews, avg(overall) AS avg_rating FROM r GROUP BY asin) n
+LEFT JOIN best p ON n.asin = p.asin AND p.good LEFT JOIN best c ON n.asin = c.asin AND NOT c.good
+"""
+
+
+def product_review_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's reviews summed up for its page: count, mean rating, most helpful praise and criticism."""
+    return review_digest(table(spark, base_dir, "reviews"))
