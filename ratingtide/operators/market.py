@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingtide.functions.dates import (
@@ -125,6 +125,25 @@ def avg_close(quotes: DataFrame, timeframe: str = "week") -> DataFrame:
     return close_by_period(quotes, timeframe)
 
 
+def titles_naming(products: DataFrame, companies: DataFrame) -> DataFrame:
+    """``asin, company, title, price`` for every company that a title names, also inside a longer word.
+
+    Names may begin anywhere, so each title is cut into stretches as long as the
+    names are, and these meet the names by equality.
+    """
+    names = companies.select("company", F.lower("company").alias("name")).filter("name <> ''")
+    lengths = [row[0] for row in names.select(F.length("name")).distinct().collect()]
+    title = F.lower("title")
+
+    def stretches(n: int) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.length(title) - n + 1, F.lit(1)))
+        return F.transform(begins, lambda i: F.substring(title, i, F.lit(n)))
+
+    every = F.array_distinct(F.concat(F.array().cast("array<string>"), *map(stretches, lengths)))
+    cut = products.filter(F.col("title").isNotNull()).select("asin", "title", "price", F.explode(every).alias("name"))
+    return cut.join(names, "name").select("asin", "company", "title", "price")
+
+
 # Up to so many names, looking for each in a title costs less than splitting the title.
 FEW_NAMES = 50
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratingtide.plans import catalog, ingest, learn, market, numeric, panel, reviews, social, streams, text
+from ratingtide.plans import catalog, ingest, learn, market, numeric, panel, reviews, social, streams, study, text
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # products and reviews
@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_trading_day_panel": panel.company_trading_day_panel,
     "rating_leads_close": panel.rating_leads_close,
     "company_series_files": panel.company_series_files,
+    "company_study": study.company_study,
     "rating_change_points": panel.rating_change_points,
     "rating_cube": panel.rating_cube,
     # texts

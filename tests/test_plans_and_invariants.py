@@ -23,7 +23,7 @@ EAGER = {
     "load_products", "load_reviews", "load_quotes", "load_book_pages", "load_number_batches", "dedupe_reviews",
     "load_tweets", "product_rating_stream", "streaming_company_daily_rating", "trending_hashtags_hourly_stream",
     "user_tweet_counts_stream", "co_purchase_pagerank", "co_purchase_components", "global_sort",
-    "rating_from_review_text", "index_book_words", "load_raw_files", "summarise_hashtags", "catalogue_merge",
+    "rating_from_review_text", "index_book_words", "load_raw_files", "summarise_hashtags", "catalogue_merge", "company_study",
     "tweets_before_reviews_stream",
 }
 
