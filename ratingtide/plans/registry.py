@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_series_files": panel.company_series_files,
     "company_study": study.company_study,
     "rating_change_points": panel.rating_change_points,
+    "rating_close_forecast": panel.rating_close_forecast,
     "rating_cube": panel.rating_cube,
     # texts
     "word_count": text.word_count,

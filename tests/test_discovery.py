@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingtide.operators import bundles, levels, sessions, spelling
 from ratingtide.operators.bootstrap import correlation_interval, correlation_intervals
+from ratingtide.operators.forecast import close_forecasts
 from ratingtide.operators.heavy import daily_summaries, leading_hashtags
 from ratingtide.operators.triangles import triangle_counts
 from ratingtide.schemas import REVIEWS, TWEETS
@@ -166,3 +167,27 @@ def test_intervals_cover_a_planted_correlation_and_repeat(spark):
     once, again = ({r.company: (r.low, r.high) for r in correlation_intervals(spark.createDataFrame(x, schema), 5).collect()} for x in (rows, rows[::-1]))
     assert once == again and once["short"] == once["flat"] == (None, None)
     assert once["acme"] == pytest.approx((low, high), abs=0.03)
+
+
+def test_forecasts_equal_least_squares_on_earlier_months(spark):
+    rng = np.random.default_rng(11)
+    day = lambda i: dt.date(2013, 1, 1) + dt.timedelta(days=i)
+    rows = []
+    for company in ("acme", "bolt"):
+        close = rng.normal(size=200)
+        rating = np.append(0.0, 0.5 * close[:-1]) + rng.normal(size=200)
+        rows += [(company, day(i), None if i % 17 == 0 else float(r), float(c)) for i, (r, c) in enumerate(zip(rating, close, strict=True))]
+    found = {(r.company, r.date): r for r in close_forecasts(spark.createDataFrame(rows, "company string, date date, rating double, close double")).collect()}
+    by = {(c, d): (r, x) for c, d, r, x in rows}
+    known = [(d + dt.timedelta(1), x, r, by[c, d + dt.timedelta(1)][1]) for (c, d), (r, x) in by.items() if r is not None and (c, d + dt.timedelta(1)) in by]
+    assert found.keys() == {k for k, (r, _) in by.items() if r is not None}
+    for (company, date), row in found.items():
+        r, x = by[company, date]
+        past = np.array([(1, c, q, y) for after, c, q, y in known if after < date.replace(day=1)])
+        if len(past) < 30:
+            assert row.forecast is row.baseline is None
+            continue
+        a, b, d = np.linalg.lstsq(past[:, :3], past[:, 3])[0]
+        e, f = np.linalg.lstsq(past[:, :2], past[:, 3])[0]
+        assert (row.forecast, row.baseline) == (pytest.approx(a + b * x + d * r), pytest.approx(e + f * x))
+        assert row.actual == by.get((company, date + dt.timedelta(1)), (None, None))[1]
