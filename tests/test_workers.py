@@ -19,6 +19,12 @@ from ratingtide.plans import reviews
 row = reviews.count_ratings_within_time_limit(spark, {data!r}, timeout_ms=600000).first()
 exact = reviews.count_ratings(spark, {data!r}).first()["count"]
 print("COUNTS", row["count"], exact)
+from ratingtide.operators import bootstrap, levels
+day = "date'2013-01-01' + cast(id as int) as date"
+made = spark.range(60).selectExpr("'acme' as company", "'rating' as series", day, "double(id >= 30) as value")
+print("RUNS", levels.level_runs(made).count())
+pairs = made.selectExpr("company", "date", "value as avgRating", "value * 2 as close")
+print("INTERVAL", *bootstrap.correlation_intervals(pairs).first()[1:])
 spark.stop()
 """
 
@@ -34,3 +40,4 @@ def test_time_limited_count_runs_where_the_package_is_not_installed(sf_tiny):
     assert lines, done.stderr[-2000:]
     _, approx, exact = lines[0].split()
     assert approx == exact
+    assert "RUNS 2" in done.stdout and "INTERVAL 1.0 1.0" in done.stdout
