@@ -119,20 +119,20 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule, order: int) -> Column:
-    """Where the rule matches ``text``: begin, end (exclusive), order and kind, counted in characters."""
+    """Where the rule matches ``text``: begin, order, end (exclusive) and kind, counted in characters."""
     pattern = F.lit(rule.expression)
     found = F.arrays_zip(
         F.regexp_extract_all("text", pattern, F.lit(0)).alias("all"),
         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"),
         F.split("text", rule.expression, -1).alias("before"),
     )
-    span = "struct<start:int,end:int,rank:int,kind:string>"
+    span = "struct<start:int,rank:int,end:int,kind:string>"
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
 
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["before"])
         end = begin + F.coalesce(F.length(match["all"]), F.lit(0))
-        own = F.struct(begin.alias("start"), end.alias("end"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"))
+        own = F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         good = F.length(match["value"]) >= rule.least
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(own))).otherwise(state["spans"]).alias("spans"))
 
@@ -155,7 +155,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     for order, rule in enumerate(rules):
         worth = F.array_contains("_secret_rules", rule.kind) if rule in indexed else F.col("text").rlike(rule.expression)
         spans.append(F.when(worth, _matches(rule, order)).otherwise(F.array()))
-    return joined.select(*own, F.array_sort(F.concat(*spans)).alias("secrets"))
+    in_order = F.transform(F.array_sort(F.concat(*spans)), lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "rank", "kind")]))
+    return joined.select(*own, in_order.alias("secrets"))
 
 
 def joined_spans(spans: Column) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ratingtide.llm import passages, personal, pieces, quality
+from ratingtide.llm import passages, personal, pieces, quality, secrets
 
 
 def test_items_cut_short_at_the_end_are_found():
@@ -87,3 +87,10 @@ def test_texts_cut_into_parts_keep_their_tokens(monkeypatch):
     found = pieces.Segmenter(pieces.load_vocabulary()).encode(pa.array(texts)).to_pylist()
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     assert found == [None if t is None else model.encode(t) for t in texts]
+
+
+def test_secrets_at_one_place_go_by_the_order_of_rules(spark):
+    rules = [secrets.Rule("long", r"key-[a-z0-9]+"), secrets.Rule("short", r"key-[a-z]+")]
+    docs = spark.createDataFrame([(1, "a key-abc123 b")], "doc_id long, text string")
+    (row,) = secrets.find_secrets(docs, rules).collect()
+    assert [(s.kind, s.start, s.end) for s in row.secrets] == [("long", 2, 12), ("short", 2, 9)]
