@@ -74,7 +74,9 @@ def _half(column: str, which: int):
 def close_pairs(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs of distinct fingerprints at most ``max_bits`` bits apart: ``a, b``; ``max_bits`` is 0 to 3.
 
-    ``classes`` has one row per fingerprint, in column ``fingerprint``.
+    ``classes`` has one row per fingerprint, in column ``fingerprint``. The
+    join always shuffles: Spark takes the size of the variants for that of
+    ``classes``, 66 times too small, and would send them all to the driver.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one changed bit find pairs up to 3 bits apart")
@@ -93,7 +95,7 @@ def close_pairs(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .select("b", "half", F.col("part").bitwiseXOR(F.col("flip")).alias("key"))
     )
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return home.join(variants, ["half", "key"]).filter(close).select("a", "b").distinct()
+    return home.join(variants.hint("merge"), ["half", "key"]).filter(close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
