@@ -105,16 +105,19 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_
     smallest ``doc_id`` reachable over links, the document itself included.
     Rows without ``doc_id`` take part but never name a group: where all rows of
     a group lack it, ``component_id`` is null. Repeated rows stay repeated.
+
+    All joins shuffle: each side grows with the documents, and sending one to
+    every executor would take the driver's memory.
     """
     prints = stored(fingerprints(docs, words_each), "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     labels = component_labels(close_pairs(classes, max_bits).toDF("src", "dst"))
-    members = classes.join(labels, F.col("fingerprint") == F.col("id"), "left").select(
+    members = classes.join(labels.hint("merge"), F.col("fingerprint") == F.col("id"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
     )
     names = dealt(members.groupBy("group").agg(F.min("first_id").alias("component_id")))
-    groups = stored(members.join(names, "group").select("fingerprint", "component_id"), "fingerprints")
-    return prints.join(groups, "fingerprint").select(
+    groups = stored(members.join(names.hint("merge"), "group").select("fingerprint", "component_id"), "fingerprints")
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
